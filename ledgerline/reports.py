@@ -9,8 +9,25 @@ lazy DataFrame. They only wire sources to operators; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerline.operators import baskets, customers, distribution, quality, summary, trends, validate
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerline.operators import (
+    baskets,
+    customers,
+    distribution,
+    landing_audit,
+    quality,
+    summary,
+    trends,
+    validate,
+)
+from ledgerline.functions.rules import is_valid
+from ledgerline.plans import report_job, sinks
+from ledgerline.schema import CORRUPT_COLUMN, CSV_READ_OPTIONS, RAW_SCHEMA, REPORT_KEYS, SUMMARY_COLUMNS
+from ledgerline.session import work_dir
+from ledgerline.sources import generator
+from ledgerline.sources.landing import landing_records
 from ledgerline.sources.tables import read_table
 
 
@@ -172,3 +189,149 @@ def sampled_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_pairs_same_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pairs bought by one customer on one day, in two or more baskets."""
     return baskets.product_pairs_same_basket(enriched_transactions(spark, tables_dir))
+
+
+def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing files as a line table (``txn_lines``)."""
+    return read_table(spark, tables_dir, "txn_lines")
+
+
+def parsed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the landing files parsed with the fixed schema, malformed
+    records kept with their text."""
+    return landing_records(landing_lines(spark, tables_dir), keep=[])
+
+
+def valid_transactions_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, enriched records of the landing files."""
+    return validate.valid_transactions(landing_records(landing_lines(spark, tables_dir), keep=[]))
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records read from the landing files and records passing validation."""
+    return landing_audit.ingest_counts(landing_records(landing_lines(spark, tables_dir), keep=[]))
+
+
+def file_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, malformed and valid records per landing file."""
+    return landing_audit.file_ingest_counts(landing_lines(spark, tables_dir))
+
+
+def corrupt_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed landing record with its file and exact text."""
+    records = landing_records(landing_lines(spark, tables_dir), keep=["file_name"])
+    return landing_audit.corrupt_records(records)
+
+
+def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing file's first line checked against the expected header."""
+    return landing_audit.header_check(landing_lines(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing files repeating an earlier file's exact content."""
+    return landing_audit.redelivered_files(landing_lines(spark, tables_dir))
+
+
+def daily_summary_without_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report over landing files, re-delivered copies skipped."""
+    lines = landing_lines(spark, tables_dir)
+    kept = landing_audit.without_files(lines, landing_audit.redelivered_files(lines))
+    records = landing_records(kept, keep=[])
+    return summary.summarize_transactions(validate.valid_transactions(records), ordered=False)
+
+
+def late_record_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-to-landing latency of valid records per landing day."""
+    return landing_audit.late_record_latency(landing_lines(spark, tables_dir))
+
+
+def late_restated_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier event dates changed by late records, per landing day."""
+    return landing_audit.late_restated_dates(landing_lines(spark, tables_dir))
+
+
+def transactions_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing records merged by transaction id, later arrivals winning."""
+    records = validate.valid_transactions(landing_records(landing_lines(spark, tables_dir)))
+    merged = landing_audit.last_record_per_id(records)
+    return merged.select(*landing_audit.UPSERT_COLUMNS)
+
+
+def enriched_transactions_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned landing records as a date-partitioned table and read it back."""
+    out = work_dir(spark, "enriched")
+    records = landing_records(landing_lines(spark, tables_dir), keep=[])
+    sinks.write_enriched_records(records, out)
+    return sinks.read_enriched(spark, out)
+
+
+def quarantined_rejects_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write rejected landing records with their first broken rule to a
+    quarantine folder (the valid summary is written beside it) and read the
+    quarantine back."""
+    root = work_dir(spark, "quarantine-run")
+    records = landing_records(landing_lines(spark, tables_dir), keep=[])
+    sinks.write_quarantine(records, f"{root}/quarantine")
+    summary_rows = summary.summarize_transactions(validate.valid_transactions(records), ordered=False)
+    report_job.write_partitioned_summary(summary_rows, f"{root}/summary")
+    return sinks.read_quarantine(spark, f"{root}/quarantine")
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "gen_requests").select("request_id", "output_name", "row_count")
+
+
+def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested sample's rows as text fields."""
+    return generator.generate_transactions(_requests(spark, tables_dir))
+
+
+def _written_samples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    requests = _requests(spark, tables_dir)
+    root = work_dir(spark, "samples")
+    generator.write_samples(generator.generate_transactions(requests, keep_output_name=True), root)
+    return requests, root
+
+
+def _read_samples(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("output_name", T.StringType(), True)])
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
+
+
+def generated_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each requested sample as a headered CSV file set and report what
+    was written, read back from the files."""
+    requests, root = _written_samples(spark, tables_dir)
+    written = _read_samples(spark, root).groupBy("output_name").agg(
+        F.count(F.lit(1)).cast("long").alias("rows_written"),
+        F.count_distinct("transaction_id").cast("long").alias("distinct_ids"),
+        F.min("event_ts").alias("first_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+    return requests.join(written, "output_name").select(
+        "request_id", "output_name", "rows_written", "distinct_ids", "first_event_ts", "last_event_ts"
+    )
+
+
+def generated_roundtrip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Generate each sample, read it back with the report's reader and count
+    raw, malformed and valid records."""
+    requests, root = _written_samples(spark, tables_dir)
+    back = _read_samples(spark, root)
+    counts = back.groupBy("output_name").agg(
+        F.count(F.lit(1)).cast("long").alias("raw_rows"),
+        F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).cast("long").alias("malformed_rows"),
+        F.count_if(F.coalesce(is_valid(), F.lit(False))).cast("long").alias("valid_rows"),
+    )
+    return requests.join(counts, "output_name").select("request_id", "raw_rows", "malformed_rows", "valid_rows")
+
+
+def generated_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily report over each generated sample, keyed by request."""
+    requests, root = _written_samples(spark, tables_dir)
+    enriched = validate.valid_transactions(_read_samples(spark, root))
+    per_file = summary.summarize_transactions(enriched, ["output_name", *REPORT_KEYS], ordered=False)
+    return per_file.join(requests.select("request_id", "output_name"), "output_name").select(
+        "request_id", *SUMMARY_COLUMNS
+    )
