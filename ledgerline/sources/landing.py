@@ -11,6 +11,8 @@ kept with its whole line in ``_corrupt_record``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +55,9 @@ def read_transactions(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Field counts are checked on every record whichever columns are selected;
     a bad number is flagged whenever its column is part of the query."""
     reader = spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS)
-    df = reader.csv(path)
-    return df.select(*RAW_SCHEMA.fieldNames())
+    paths = [path] if isinstance(path, str) else list(path)
+    frames = [reader.csv(p).select(*RAW_SCHEMA.fieldNames()) for p in paths]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def write_transactions_csv(records: DataFrame, path: str) -> None:
