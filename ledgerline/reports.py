@@ -17,6 +17,7 @@ from ledgerline.operators import (
     customers,
     distribution,
     landing_audit,
+    modeling,
     quality,
     summary,
     trends,
@@ -335,3 +336,18 @@ def generated_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_file.join(requests.select("request_id", "output_name"), "output_name").select(
         "request_id", *SUMMARY_COLUMNS
     )
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer segments by recency, frequency and spend."""
+    return modeling.customer_segments(enriched_transactions(spark, tables_dir))
+
+
+def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out quality of a refund and chargeback risk model."""
+    return modeling.refund_risk_model(enriched_transactions(spark, tables_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-week daily net revenue forecast per region."""
+    return modeling.daily_revenue_forecast(enriched_transactions(spark, tables_dir))
