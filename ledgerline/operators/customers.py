@@ -93,3 +93,19 @@ def heavy_hitter_customers(enriched: DataFrame, min_share: float = 0.01) -> Data
     return counts.where(F.col("transactions") >= F.lit(min_share) * total).select(
         "customer_id", F.col("transactions").cast("long").alias("transactions")
     )
+
+
+def _customer_lifetime_sql() -> str:
+    from ledgerline.operators.validate import DUCK_ROUND_CENTS, VALID_TRANSACTIONS_SQL
+
+    return (
+        f"WITH v AS ({VALID_TRANSACTIONS_SQL}) "
+        "SELECT customer_id, min(event_time) AS first_event, max(event_time) AS last_event, "
+        "count(*)::BIGINT AS transactions, count(DISTINCT event_date)::BIGINT AS active_days, "
+        + DUCK_ROUND_CENTS("fsum(net_amount)")
+        + " AS net_revenue FROM v GROUP BY customer_id"
+    )
+
+
+# Reference SQL (DuckDB): per-customer lifetime summary.
+CUSTOMER_LIFETIME_SUMMARY_SQL = _customer_lifetime_sql()

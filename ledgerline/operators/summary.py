@@ -217,3 +217,36 @@ PRODUCT_DAILY_SUMMARY_SQL = _duck_summary_sql("event_date, product_id", "v")
 DEDUPLICATED_DAILY_SUMMARY_SQL = _duck_summary_sql(
     "event_date, region, country, product_category, status", "(SELECT DISTINCT * FROM v)"
 )
+
+
+def _duck_valid_cte() -> str:
+    from ledgerline.operators.validate import VALID_TRANSACTIONS_SQL
+
+    return f"WITH v AS ({VALID_TRANSACTIONS_SQL}) "
+
+
+def _duck_round(x: str) -> str:
+    from ledgerline.operators.validate import DUCK_ROUND_CENTS
+
+    return DUCK_ROUND_CENTS(x)
+
+
+# Reference SQL (DuckDB): transactions and net revenue per day and payment method.
+PAYMENT_METHOD_DAILY_SQL = (
+    _duck_valid_cte()
+    + "SELECT event_date, payment_method, count(transaction_id)::BIGINT AS transaction_count, "
+    + _duck_round("fsum(net_amount)")
+    + " AS net_revenue FROM v GROUP BY event_date, payment_method"
+)
+
+# Reference SQL (DuckDB): refund and chargeback share per month and category.
+STATUS_MIX_BY_CATEGORY_SQL = (
+    _duck_valid_cte()
+    + "SELECT month, product_category, transactions, refunded, chargebacks, "
+    "((refunded + chargebacks) / transactions)::DOUBLE AS refund_share FROM ("
+    "SELECT date_trunc('month', event_date)::DATE AS month, product_category, "
+    "count(*)::BIGINT AS transactions, "
+    "count(*) FILTER (WHERE status = 'refunded')::BIGINT AS refunded, "
+    "count(*) FILTER (WHERE status = 'chargeback')::BIGINT AS chargebacks "
+    "FROM v GROUP BY 1, 2)"
+)

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_matches_sql, duck_tables
 from ledgerline import reports
-from ledgerline.operators import summary, validate
+from ledgerline.operators import customers, quality, summary, validate
 from ledgerline.schema import RULES
 
 CASES = [
@@ -15,6 +15,10 @@ CASES = [
     ("monthly_summary", summary.MONTHLY_SUMMARY_SQL),
     ("product_daily_summary", summary.PRODUCT_DAILY_SUMMARY_SQL),
     ("deduplicated_daily_summary", summary.DEDUPLICATED_DAILY_SUMMARY_SQL),
+    ("payment_method_daily", summary.PAYMENT_METHOD_DAILY_SQL),
+    ("status_mix_by_category", summary.STATUS_MIX_BY_CATEGORY_SQL),
+    ("customer_lifetime_summary", customers.CUSTOMER_LIFETIME_SUMMARY_SQL),
+    ("unparsed_timestamps", quality.UNPARSED_TIMESTAMPS_SQL),
 ]
 
 
