@@ -87,7 +87,7 @@ def heavy_hitter_customers(enriched: DataFrame, min_share: float = 0.01) -> Data
     their exact transaction count.
 
     Per-customer counts are partial-aggregated; the grand total is a scalar
-    subquery, so no row is collected to the driver and nothing is cross-joined."""
+    subquery, so no row is collected to the Spark driver and nothing is cross-joined."""
     counts = enriched.groupBy("customer_id").agg(F.count(F.lit(1)).alias("transactions"))
     total = enriched.agg(F.count(F.lit(1)).alias("n")).scalar()
     return counts.where(F.col("transactions") >= F.lit(min_share) * total).select(
@@ -107,5 +107,5 @@ def _customer_lifetime_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB): per-customer lifetime summary.
+# Expected-result SQL (DuckDB): per-customer lifetime summary.
 CUSTOMER_LIFETIME_SUMMARY_SQL = _customer_lifetime_sql()

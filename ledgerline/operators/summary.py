@@ -196,24 +196,24 @@ def _duck_summary_sql(keys: str, source: str, key_exprs: str | None = None) -> s
     )
 
 
-# Reference SQL (DuckDB) of the daily report over txn_raw.
+# Expected-result SQL (DuckDB) of the daily report over txn_raw.
 DAILY_SUMMARY_SQL = _duck_summary_sql(
     "event_date, region, country, product_category, status", "v"
 ) + " ORDER BY event_date NULLS FIRST, region NULLS FIRST, country NULLS FIRST, product_category NULLS FIRST, status NULLS FIRST"
 
-# Reference SQL (DuckDB) of the per-day totals.
+# Expected-result SQL (DuckDB) of the per-day totals.
 DAILY_TOTALS_SQL = _duck_summary_sql("event_date", "v") + " ORDER BY event_date"
 
-# Reference SQL (DuckDB) of the monthly report.
+# Expected-result SQL (DuckDB) of the monthly report.
 MONTHLY_SUMMARY_SQL = _duck_summary_sql(
     "month, region, country, product_category, status",
     "(SELECT *, date_trunc('month', event_date)::DATE AS month FROM v)",
 )
 
-# Reference SQL (DuckDB) of the per-product daily report.
+# Expected-result SQL (DuckDB) of the per-product daily report.
 PRODUCT_DAILY_SUMMARY_SQL = _duck_summary_sql("event_date, product_id", "v")
 
-# Reference SQL (DuckDB) of the report over de-duplicated records.
+# Expected-result SQL (DuckDB) of the report over de-duplicated records.
 DEDUPLICATED_DAILY_SUMMARY_SQL = _duck_summary_sql(
     "event_date, region, country, product_category, status", "(SELECT DISTINCT * FROM v)"
 )
@@ -231,7 +231,7 @@ def _duck_round(x: str) -> str:
     return DUCK_ROUND_CENTS(x)
 
 
-# Reference SQL (DuckDB): transactions and net revenue per day and payment method.
+# Expected-result SQL (DuckDB): transactions and net revenue per day and payment method.
 PAYMENT_METHOD_DAILY_SQL = (
     _duck_valid_cte()
     + "SELECT event_date, payment_method, count(transaction_id)::BIGINT AS transaction_count, "
@@ -239,7 +239,7 @@ PAYMENT_METHOD_DAILY_SQL = (
     + " AS net_revenue FROM v GROUP BY event_date, payment_method"
 )
 
-# Reference SQL (DuckDB): refund and chargeback share per month and category.
+# Expected-result SQL (DuckDB): refund and chargeback share per month and category.
 STATUS_MIX_BY_CATEGORY_SQL = (
     _duck_valid_cte()
     + "SELECT month, product_category, transactions, refunded, chargebacks, "

@@ -79,7 +79,7 @@ def _duck_round_cents(x: str) -> str:
 
 DUCK_ROUND_CENTS = _duck_round_cents
 
-# Reference SQL (DuckDB) for the validity test of a raw row named ``r``.
+# Expected-result SQL (DuckDB) for the validity test of a raw row of txn_raw.
 VALID_ROW_PREDICATE_SQL = (
     "_corrupt_record IS NULL AND transaction_id IS NOT NULL AND customer_id IS NOT NULL "
     "AND event_ts IS NOT NULL AND quantity > 0 AND unit_price >= 0 "
@@ -88,7 +88,7 @@ VALID_ROW_PREDICATE_SQL = (
     "AND try_strptime(event_ts, '%Y-%m-%dT%H:%M:%S') IS NOT NULL"
 )
 
-# Reference SQL (DuckDB): validated and enriched rows of txn_raw.
+# Expected-result SQL (DuckDB): validated and enriched rows of txn_raw.
 VALID_TRANSACTIONS_SQL = (
     "SELECT transaction_id, customer_id, event_ts, region, country, product_id, "
     "product_category, quantity, unit_price, discount_pct, payment_method, status, "
@@ -100,7 +100,7 @@ VALID_TRANSACTIONS_SQL = (
     + VALID_ROW_PREDICATE_SQL
 )
 
-# Reference SQL (DuckDB): raw rows the validation rejects.
+# Expected-result SQL (DuckDB): raw rows the validation rejects.
 REJECTED_TRANSACTIONS_SQL = (
     "SELECT * FROM txn_raw WHERE NOT coalesce(" + VALID_ROW_PREDICATE_SQL + ", FALSE)"
 )

@@ -1,4 +1,4 @@
-"""Reports over txn_raw compared with their DuckDB reference SQL."""
+"""Reports over txn_raw compared with their DuckDB expected-result SQL."""
 
 import pytest
 
@@ -29,7 +29,7 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference_sql(spark, tables, name, sql):
+def test_report_matches_expected_sql(spark, tables, name, sql):
     d, con = tables
     n = assert_matches_sql(getattr(reports, name)(spark, d), con, sql)
     assert n > 0
