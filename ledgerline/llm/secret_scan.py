@@ -22,6 +22,7 @@ ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN_CHARACTERS = 67
 MIN_ASSIGNED = 12
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "struct<start:int,rank:int,stop:int>"
@@ -33,8 +34,8 @@ _CODES = 128
 def transition_log_odds(samples: DataFrame) -> list[float]:
     """log P(next | character, random) - log P(next | character, ordinary) for
     each pair of ASCII characters, at 128 * character + next. ``samples``:
-    (text, is_random). Add-half smoothing over the 66 characters a token may
-    hold; at most two counts a pair of characters reach the driver."""
+    (text, is_random). Pairs are smoothed by how common the second character is
+    in the same samples; at most two counts a pair reach the driver."""
     pairs = samples.where(F.length("text") > 1).select(
         F.col("is_random").cast("boolean").alias("is_random"),
         F.explode(
@@ -47,12 +48,15 @@ def transition_log_odds(samples: DataFrame) -> list[float]:
         if is_random is not None:
             seen[is_random][ord(pair[0]), ord(pair[1])] = count
     leaving = {kind: [0] * _CODES for kind in seen}
+    entering = {kind: [0] * _CODES for kind in seen}
     for kind, table in seen.items():
-        for (first, _), count in table.items():
+        for (first, second), count in table.items():
             leaving[kind][first] += count
+            entering[kind][second] += count
 
     def log_p(kind: bool, a: int, b: int) -> float:
-        return math.log((seen[kind].get((a, b), 0) + 0.5) / (leaving[kind][a] + 33))
+        common = (entering[kind][b] + 0.5) / (sum(entering[kind]) + 0.5 * TOKEN_CHARACTERS)
+        return math.log((seen[kind].get((a, b), 0) + 5 * common) / (leaving[kind][a] + 5))
 
     return [log_p(True, a, b) - log_p(False, a, b) for a in range(_CODES) for b in range(_CODES)]
 
