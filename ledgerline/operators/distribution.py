@@ -1,42 +1,58 @@
 """Distribution statistics of per-row net amounts and sampling.
 
-Exact percentiles are computed without collecting a group's values: rows are
-counted per (group, value), a running count over each group's distinct values
-gives every value's rank, and the answer is the least value whose running
-count reaches the rank. Approximate variants use Spark's fixed-size sketches.
+Exact percentiles are found inside narrow brackets that Spark's fixed-size
+quantile summaries give, so no group's values are gathered in one place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import month_start
+from ledgerline.operators.validate import valid_transactions
+from ledgerline.schema import RECORD_COLUMNS
 
 PERCENTILES = {"p50_net": 50, "p90_net": 90, "p99_net": 99}
 
 
 def exact_lower_percentiles(
-    df: DataFrame, keys: list[str], value: str, percents: dict[str, int], count_name: str
+    df: DataFrame, keys: list[str], value: str, percents: dict[str, int], count_name: str, accuracy: int = 10000
 ) -> DataFrame:
     """For each group and percent p, the least ``value`` v with at least p% of
     the group's rows <= v; ``count_name`` holds the rows counted.
 
-    Integer arithmetic (100 * running >= p * rows) keeps the rank test exact."""
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    grp = Window.partitionBy(*keys)
-    run = grp.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys,
-        value,
-        F.sum("_n").over(run).alias("_running"),
-        F.sum("_n").over(grp).alias("_rows"),
+    A fixed-size quantile summary, off by at most 1/``accuracy`` of a group's
+    rows, brackets each answer. Values below the bracket are only counted;
+    those inside it, a few in ten thousand rows and their ties, are counted one
+    by one and ranked. Integer arithmetic keeps the rank test exact."""
+    around = [min(1.0, max(0.0, p / 100 + side * 2 / accuracy)) for p in percents.values() for side in (-1, 1)]
+    brackets = df.groupBy(*keys).agg(
+        F.count("*").alias(count_name), F.percentile_approx(value, around, accuracy).alias("_around")
+    )
+    named = [
+        F.struct(F.lit(name).alias("name"), F.lit(p).alias("p"), F.col("_around")[2 * i].alias("low"), F.col("_around")[2 * i + 1].alias("high"))
+        for i, (name, p) in enumerate(percents.items())
+    ]
+    own = {k: f"_group_{k}" for k in keys}
+    brackets = brackets.select(*(F.col(k).alias(own[k]) for k in keys), count_name, F.array(*named).alias("_brackets"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(own[k])) for k in keys))
+    v, low, high = F.col("v"), F.col("b.low"), F.col("b.high")
+    counted = (
+        df.join(brackets, same)
+        .select(*keys, count_name, F.col(value).alias("v"), F.explode("_brackets").alias("b"))
+        .where(v <= high)
+        .groupBy(*keys, count_name, "b.name", "b.p", F.when(v >= low, v).alias("v"))
+        .agg(F.count("*").alias("n"))
+    )
+    rank = Window.partitionBy(*keys, "name").orderBy(F.col("v").asc_nulls_first())
+    reached = counted.withColumn("running", F.sum("n").over(rank)).where(F.col("running") * 100 >= F.col(count_name) * F.col("p"))
+    return reached.groupBy(*keys, count_name).agg(
+        *(F.min(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in percents)
     )
-    aggs = [F.max("_rows").cast("long").alias(count_name)]
-    for name, p in percents.items():
-        reached = F.col("_running") * 100 >= F.col("_rows") * p
-        aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
 
 
 def _region_month(enriched: DataFrame) -> DataFrame:
@@ -85,12 +101,11 @@ def approx_monthly_customers(enriched: DataFrame, rsd: float = 0.01) -> DataFram
 SAMPLE_COLUMNS_TAIL = ["event_date", "net_amount"]
 
 
-def sampled_transactions(enriched: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of valid rows, each kept independently with
-    probability ``fraction``; the same seed over the same input gives the
-    same rows."""
-    from ledgerline.schema import RECORD_COLUMNS
-
-    return enriched.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        *RECORD_COLUMNS, *SAMPLE_COLUMNS_TAIL
-    )
+def sampled_transactions(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Valid rows of ``raw``, each kept independently with probability
+    ``fraction``. ``raw`` must come straight from files: a row's file and place
+    in it decide, so the same files and seed give the same rows however the
+    files are split among tasks."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    chosen = raw.where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
+    return valid_transactions(chosen).select(*RECORD_COLUMNS, *SAMPLE_COLUMNS_TAIL)

@@ -64,22 +64,30 @@ def _label_text(c: str):
 
 def refund_risk_model(enriched: DataFrame, seed: int = 11) -> DataFrame:
     """Fit a logistic model of refund or chargeback from category, country,
-    payment method, amounts and the customer's transaction count, on a
-    deterministic 80% split by transaction id, and report held-out metrics."""
-    history = enriched.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_transactions"))
-    rows = (
-        enriched.where(~F.isnan("net_amount"))
-        .join(history, "customer_id")
-        .select(
-            _label_text("product_category").alias("category"),
-            _label_text("country").alias("country"),
-            _label_text("payment_method").alias("payment_method"),
-            F.log1p(F.greatest("gross_amount", F.lit(0.0))).alias("log_gross"),
-            F.col("discount_pct"),
-            F.log1p(F.col("customer_transactions").cast("double")).alias("log_history"),
-            F.coalesce(F.col("status").isin(REFUND_STATUSES), F.lit(False)).cast("double").alias("label"),
-            (F.abs(F.xxhash64("transaction_id", F.lit(seed))) % 10 < 8).alias("_train"),
-        )
+    payment method, amounts and the customer's record, on a deterministic 80%
+    split by transaction id, and report held-out metrics.
+
+    A customer's record is the smoothed refund share of their other training
+    sales; held-out sales add nothing to it. Totals are summed before the join,
+    whose sales side adaptive execution can split at busy customers."""
+    label = F.coalesce(F.lower("status").isin(REFUND_STATUSES), F.lit(False)).cast("double")
+    rows = enriched.where(~F.isnan("net_amount")).select(
+        "customer_id",
+        _label_text("product_category").alias("category"),
+        _label_text("country").alias("country"),
+        _label_text("payment_method").alias("payment_method"),
+        F.log1p(F.greatest("gross_amount", F.lit(0.0))).alias("log_gross"),
+        F.col("quantity").cast("double").alias("units"),
+        F.col("discount_pct"),
+        label.alias("label"),
+        (F.pmod(F.xxhash64("transaction_id", F.lit(seed)), F.lit(10)) < 8).alias("_train"),
+    )
+    history = rows.where("_train").groupBy("customer_id").agg(F.count("*").alias("_sales"), F.sum("label").alias("_refunds"))
+    average = rows.where("_train").agg(F.avg("label")).scalar()
+    own = F.col("_train").cast("double")  # a training sale is not its own history
+    sales, refunds = F.coalesce("_sales", F.lit(0)) - own, F.coalesce("_refunds", F.lit(0.0)) - own * F.col("label")
+    rows = rows.join(history, "customer_id", "left").withColumns(
+        {"refund_share": (refunds + 5 * average) / (sales + 5), "log_history": F.log1p(sales)}
     )
     cats = ["category", "country", "payment_method"]
     pipe = Pipeline(
@@ -87,7 +95,7 @@ def refund_risk_model(enriched: DataFrame, seed: int = 11) -> DataFrame:
             StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]),
             VectorAssembler(
-                inputCols=[f"{c}_v" for c in cats] + ["log_gross", "discount_pct", "log_history"], outputCol="features"
+                inputCols=[f"{c}_v" for c in cats] + ["log_gross", "units", "discount_pct", "refund_share", "log_history"], outputCol="features"
             ),
             LogisticRegression(maxIter=30, regParam=0.01),
         ]
@@ -106,25 +114,25 @@ def refund_risk_model(enriched: DataFrame, seed: int = 11) -> DataFrame:
     )
 
 
-def daily_revenue_forecast(enriched: DataFrame, horizon_days: int = 28, weeks: int = 8) -> DataFrame:
-    """Per region, the next ``horizon_days`` daily net revenue forecast as the
-    mean of the same weekday over the last ``weeks`` weeks of history (days
-    without sales count as zero). All sizes are bounded by the calendar."""
-    daily = enriched.where(~F.isnan("net_amount")).groupBy("region", "event_date").agg(
-        F.sum("net_amount").alias("net")
-    )
-    last = daily.groupBy("region").agg(F.max("event_date").alias("last_date"))
-    future = last.select(
-        "region",
-        "last_date",
-        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"),
-    )
-    window_days = weeks * 7
-    hist = daily.join(last, "region").where(F.col("event_date") > F.date_sub("last_date", window_days))
-    by_weekday = hist.groupBy("region", F.dayofweek("event_date").alias("_dow")).agg(F.sum("net").alias("_sum"))
-    out = future.withColumn("_dow", F.dayofweek("forecast_date")).join(by_weekday, ["region", "_dow"], "left")
-    return out.select(
+def daily_revenue_forecast(enriched: DataFrame, horizon_days: int = 28, half_life_weeks: float = 8.0) -> DataFrame:
+    """Per region, daily net revenue for the ``horizon_days`` after the
+    report's last date: the mean of the same weekday over the region's whole
+    history, each week weighing half as much as ``half_life_weeks`` later.
+    Days without sales count as zero from the region's first sale to the
+    report's last date; sales without a region are a region of their own."""
+    daily = enriched.where(~F.isnan("net_amount")).groupBy("region", "event_date").agg(F.sum("net_amount").alias("net"))
+    last = enriched.agg(F.max("event_date")).scalar()
+    fade = 0.5 ** (1 / half_life_weeks)
+    age = F.datediff(last, F.col("event_date"))
+    aged = daily.select("region", "net", age.alias("age"), F.pow(F.lit(fade), F.floor(age / 7)).alias("weight"))
+    weekdays = [F.coalesce(F.sum(F.when(F.col("age") % 7 == day, F.col("net") * F.col("weight"))), F.lit(0.0)) for day in range(7)]
+    regions = aged.groupBy("region").agg(F.array(*weekdays).alias("sums"), F.max("age").alias("oldest"))
+    rows = regions.select("region", "sums", "oldest", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead"))
+    day = F.pmod(-F.col("ahead"), F.lit(7))  # of the ages that share the weekday
+    weeks = F.greatest(F.lit(1), F.floor((F.col("oldest") - day) / 7) + 1)
+    weights = (1 - F.pow(F.lit(fade), weeks)) / (1 - fade)
+    return rows.select(
         "region",
-        "forecast_date",
-        round_cents(F.coalesce(F.col("_sum"), F.lit(0.0)) / F.lit(weeks)).alias("forecast_net_revenue"),
+        F.date_add(last, F.col("ahead")).alias("forecast_date"),
+        round_cents(F.element_at("sums", day + 1) / weights).alias("forecast_net_revenue"),
     )

@@ -65,11 +65,6 @@ def rejection_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def record_columns_of(df: DataFrame) -> DataFrame:
-    """The twelve record columns plus the corrupt-record text, in schema order."""
-    return df.select(*RECORD_COLUMNS, CORRUPT_COLUMN)
-
-
 def _duck_round_cents(x: str) -> str:
     """DuckDB expression rounding a double half-up to cents on its shortest
     decimal form, as Spark's round does; NaN and infinities, which have no

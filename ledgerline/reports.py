@@ -8,9 +8,10 @@ lazy DataFrame. They only wire sources to operators; the logic lives in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.operators import (
     baskets,
@@ -24,11 +25,11 @@ from ledgerline.operators import (
     validate,
 )
 from ledgerline.functions.rules import is_valid
-from ledgerline.plans import report_job, sinks
-from ledgerline.schema import CORRUPT_COLUMN, CSV_READ_OPTIONS, RAW_SCHEMA, REPORT_KEYS, SUMMARY_COLUMNS
+from ledgerline.plans import incremental, report_job, sinks
+from ledgerline.schema import CORRUPT_COLUMN, REPORT_KEYS, SUMMARY_COLUMNS
 from ledgerline.session import work_dir
 from ledgerline.sources import generator
-from ledgerline.sources.landing import landing_records
+from ledgerline.sources.landing import landing_records, read_transactions
 from ledgerline.sources.tables import read_table
 
 
@@ -184,7 +185,7 @@ def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of valid transactions."""
-    return distribution.sampled_transactions(enriched_transactions(spark, tables_dir))
+    return distribution.sampled_transactions(raw_transactions(spark, tables_dir))
 
 
 def product_pairs_same_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,10 +254,15 @@ def late_restated_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transactions_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing records merged by transaction id, later arrivals winning."""
-    records = validate.valid_transactions(landing_records(landing_lines(spark, tables_dir)))
-    merged = landing_audit.last_record_per_id(records)
-    return merged.select(*landing_audit.UPSERT_COLUMNS)
+    """Landing records merged year by year into a written table keyed by
+    transaction id, later arrivals winning."""
+    lines = landing_lines(spark, tables_dir)
+    landed = F.year("landed_at")
+    years = [row[0] for row in lines.select(landed.alias("year")).distinct().orderBy("year").collect()]
+    batches = [validate.valid_transactions(landing_records(lines.where(landed == year))) for year in years]
+    if not batches:
+        batches = [validate.valid_transactions(landing_records(lines))]
+    return incremental.merge_batches(batches, work_dir(spark, "transactions-by-id")).select(*landing_audit.UPSERT_COLUMNS)
 
 
 def enriched_transactions_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,33 +290,40 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every requested sample's rows as text fields."""
-    return generator.generate_transactions(_requests(spark, tables_dir))
+    """Write every requested sample as CSV files and return its rows as text fields."""
+    requests, _ = _written_samples(spark, tables_dir)
+    return generator.generate_transactions(requests)
 
 
 def _written_samples(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     requests = _requests(spark, tables_dir)
     root = work_dir(spark, "samples")
-    generator.write_samples(generator.generate_transactions(requests, keep_output_name=True), root)
+    generator.write_samples(requests, root)
     return requests, root
 
 
-def _read_samples(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("output_name", T.StringType(), True)])
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(root)
+def _read_samples(requests: DataFrame, root: str) -> DataFrame:
+    """The written samples through the report's reader, with their request."""
+    frames = [
+        read_transactions(requests.sparkSession, generator.sample_path(root, output_name)).withColumns(
+            {"request_id": F.lit(request_id).cast("long"), "output_name": F.lit(output_name)}
+        )
+        for request_id, output_name, _ in generator.requested_samples(requests)
+    ]
+    return reduce(DataFrame.union, frames)
 
 
 def generated_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each requested sample as a headered CSV file set and report what
     was written, read back from the files."""
     requests, root = _written_samples(spark, tables_dir)
-    written = _read_samples(spark, root).groupBy("output_name").agg(
+    written = _read_samples(requests, root).groupBy("request_id", "output_name").agg(
         F.count(F.lit(1)).cast("long").alias("rows_written"),
         F.count_distinct("transaction_id").cast("long").alias("distinct_ids"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
     )
-    return requests.join(written, "output_name").select(
+    return written.select(
         "request_id", "output_name", "rows_written", "distinct_ids", "first_event_ts", "last_event_ts"
     )
 
@@ -319,23 +332,21 @@ def generated_roundtrip_counts(spark: SparkSession, tables_dir: str) -> DataFram
     """Generate each sample, read it back with the report's reader and count
     raw, malformed and valid records."""
     requests, root = _written_samples(spark, tables_dir)
-    back = _read_samples(spark, root)
-    counts = back.groupBy("output_name").agg(
+    back = _read_samples(requests, root)
+    counts = back.groupBy("request_id").agg(
         F.count(F.lit(1)).cast("long").alias("raw_rows"),
         F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).cast("long").alias("malformed_rows"),
         F.count_if(F.coalesce(is_valid(), F.lit(False))).cast("long").alias("valid_rows"),
     )
-    return requests.join(counts, "output_name").select("request_id", "raw_rows", "malformed_rows", "valid_rows")
+    return counts.select("request_id", "raw_rows", "malformed_rows", "valid_rows")
 
 
 def generated_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily report over each generated sample, keyed by request."""
     requests, root = _written_samples(spark, tables_dir)
-    enriched = validate.valid_transactions(_read_samples(spark, root))
-    per_file = summary.summarize_transactions(enriched, ["output_name", *REPORT_KEYS], ordered=False)
-    return per_file.join(requests.select("request_id", "output_name"), "output_name").select(
-        "request_id", *SUMMARY_COLUMNS
-    )
+    enriched = validate.valid_transactions(_read_samples(requests, root))
+    per_file = summary.summarize_transactions(enriched, ["request_id", *REPORT_KEYS], ordered=False)
+    return per_file.select("request_id", *SUMMARY_COLUMNS)
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,8 +355,10 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out quality of a refund and chargeback risk model."""
-    return modeling.refund_risk_model(enriched_transactions(spark, tables_dir))
+    """Held-out quality of a refund and chargeback risk model, learned from a
+    year of sales whose final status is known."""
+    settled = read_table(spark, tables_dir, "txn_settled").withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
+    return modeling.refund_risk_model(validate.valid_transactions(settled))
 
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

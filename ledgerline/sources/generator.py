@@ -9,7 +9,7 @@ spreads evenly however large one request is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schema import RECORD_COLUMNS
@@ -93,70 +93,52 @@ def sample_row_columns(n: Column, step_minutes: int = SAMPLE_STEP_MINUTES) -> li
     ]
 
 
-def request_chunks(requests: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """One row per chunk of at most ``rows_per_task`` rows of a request, with
-    its first and last ``n`` and a dense task number in (request, chunk) order.
+def sample_rows(
+    spark: SparkSession, row_count: int, rows_per_task: int = DEFAULT_ROWS_PER_TASK, step_minutes: int = SAMPLE_STEP_MINUTES
+) -> DataFrame:
+    """Rows ``n = 1 .. row_count`` of a sample as text fields, in ``n`` order
+    over as many tasks as ``rows_per_task`` asks for."""
+    tasks = max(1, -(-row_count // rows_per_task))
+    numbers = spark.range(1, row_count + 1, 1, tasks).withColumnRenamed("id", "n")
+    return numbers.select("n", *sample_row_columns(F.col("n"), step_minutes))
 
-    The numbering window runs over chunk rows only (total rows divided by
-    ``rows_per_task``), never over generated rows."""
-    chunks = requests.select(
-        "request_id",
-        "output_name",
-        "row_count",
-        F.explode(
-            F.sequence(F.lit(0).cast("long"), F.ceil(F.col("row_count") / F.lit(rows_per_task)) - 1)
-        ).alias("chunk"),
-    )
-    chunks = chunks.select(
-        "request_id",
-        "output_name",
-        "row_count",
-        (F.col("chunk") * rows_per_task + 1).alias("first_n"),
-        F.least((F.col("chunk") + 1) * rows_per_task, F.col("row_count")).alias("last_n"),
-    )
-    order = Window.orderBy("request_id", "first_n")
-    return chunks.withColumn("task", F.row_number().over(order) - 1)
 
+def requested_samples(requests: DataFrame) -> list[tuple[int, str, int]]:
+    """The requests (request_id, output_name, row_count) as a list: each one
+    names files to write, and becomes a job of its own."""
+    rows = requests.select("request_id", "output_name", "row_count").orderBy("request_id").collect()
+    return [tuple(row) for row in rows]
 
-def generate_transactions(
-    requests: DataFrame,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    step_minutes: int = SAMPLE_STEP_MINUTES,
-    keep_output_name: bool = False,
-) -> DataFrame:
-    """Rows ``n = 1 .. row_count`` of every request (request_id, output_name,
-    row_count), as text fields, one Spark partition per chunk in ``n`` order.
 
-    A range with one partition per chunk drives the generation; the chunk
-    table joined to it has one row per task, so its size is bounded by the
-    task count and it is broadcast."""
+def generate_transactions(requests: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The rows of every request, with its request_id and ``n``."""
     spark = requests.sparkSession
-    chunks = request_chunks(requests, rows_per_task)
-    n_tasks = chunks.count()
-    if n_tasks == 0:
-        slots = spark.range(0).withColumnRenamed("id", "task")
-    else:
-        slots = spark.range(0, n_tasks, 1, numPartitions=n_tasks).withColumnRenamed("id", "task")
-    per_task = slots.join(F.broadcast(chunks), "task")
-    rows = per_task.select(
-        "request_id", "output_name", F.explode(F.sequence("first_n", "last_n")).alias("n")
-    )
-    extra = ["output_name"] if keep_output_name else []
-    return rows.select("request_id", "n", *sample_row_columns(F.col("n"), step_minutes), *extra)
-
-
-def write_samples(generated: DataFrame, root: str) -> None:
-    """Write each request's rows under ``root`` as a headered UTF-8 CSV file
-    set (one folder per output name, part files in ``n`` order, LF endings),
-    replacing earlier output. ``generated`` must keep ``output_name``."""
-    (
-        generated.select(*RECORD_COLUMNS, "output_name", "n")
-        .sortWithinPartitions("output_name", "n")
-        .drop("n")
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .partitionBy("output_name")
-        .csv(root)
-    )
+    out = sample_rows(spark, 0).select(F.lit(None).cast("long").alias("request_id"), "*")
+    for request_id, _, row_count in requested_samples(requests):
+        rows = sample_rows(spark, row_count, rows_per_task)
+        out = out.union(rows.select(F.lit(request_id).cast("long").alias("request_id"), "*"))
+    return out
+
+
+def sample_path(root: str, output_name: str) -> str:
+    """Where a request's files go; names stay below ``root``."""
+    parts = output_name.split("/")
+    if ".." in parts or not all(parts):
+        raise ValueError(f"not a relative path below the output folder: {output_name}")
+    return f"{root.rstrip('/')}/{output_name}"
+
+
+def write_samples(requests: DataFrame, root: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> None:
+    """Write each request's rows at its output name under ``root`` as a
+    headered UTF-8 CSV file set (part files in ``n`` order, LF endings),
+    replacing earlier output of that name only."""
+    for _, output_name, row_count in requested_samples(requests):
+        (
+            sample_rows(requests.sparkSession, row_count, rows_per_task)
+            .select(*RECORD_COLUMNS)
+            .write.mode("overwrite")
+            .option("header", "true")
+            .option("encoding", "UTF-8")
+            .option("lineSep", "\n")
+            .csv(sample_path(root, output_name))
+        )

@@ -44,37 +44,26 @@ def landing_records(lines: DataFrame, keep: list[str] | None = None) -> DataFram
     """One row per record of the landing files: the thirteen raw columns, then
     the ``keep`` file columns (file_name, line_no, landed_at by default)."""
     keep = FILE_COLUMNS if keep is None else keep
-    parsed = lines.where(is_record_line()).select(*keep, parse_record().alias("_r"))
-    return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in RAW_SCHEMA.fieldNames()], *keep)
+    records = lines.where(is_record_line())
+    # inline keeps later filters above the parser, so each line is parsed once
+    return records.select(*keep, F.inline(F.array(parse_record()))).select(*RAW_SCHEMA.fieldNames(), *keep)
 
 
 def read_transactions(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Headered transaction CSV files (a file, folder or list of them) with
     the fixed schema, fields bound by position and malformed records kept.
 
-    Field counts are checked on every record whichever columns are selected;
-    a bad number is flagged whenever its column is part of the query."""
+    Every record is judged whole, whichever columns a query selects: the
+    always-true comparison below makes the reader convert all its fields."""
     reader = spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS)
     paths = [path] if isinstance(path, str) else list(path)
-    frames = [reader.csv(p).select(*RAW_SCHEMA.fieldNames()) for p in paths]
+    converted = F.hash(*RECORD_COLUMNS) >= F.lit(-(1 << 31))
+    frames = [reader.csv(p).select(*RAW_SCHEMA.fieldNames()).where(converted) for p in paths]
     return reduce(DataFrame.unionByName, frames)
 
 
-def write_transactions_csv(records: DataFrame, path: str) -> None:
-    """Write the twelve record columns as headered UTF-8 CSV part files,
-    replacing what is at ``path``; quotes inside fields are doubled."""
-    (
-        records.select(*RECORD_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-
-
 def file_contents_key(lines: DataFrame) -> DataFrame:
-    """Per file: landing time, line count and a 192-bit order-sensitive
+    """Per file: landing time, line count and a 160-bit order-sensitive
     fingerprint of its content (line numbers hashed with the lines and
     combined with XOR, which merges map-side without collecting lines)."""
     h1 = F.xxhash64("line_no", "line")
@@ -97,5 +86,4 @@ __all__ = [
     "landing_records",
     "parse_record",
     "read_transactions",
-    "write_transactions_csv",
 ]

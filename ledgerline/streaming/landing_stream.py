@@ -218,8 +218,9 @@ def daily_summary_sink(spark, source_dir, output_dir, state_dir, checkpoint, fil
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         _overwrite_batch(batch, state_dir, batch_id, partition_by=["event_date"])
-        touched = batch.select("event_date").distinct()
-        current = latest_partials(spark, state_dir).join(F.broadcast(touched), "event_date", "left_semi")
+        written = spark.read.schema(_PARTIAL_SCHEMA).parquet(f"{state_dir}/batch={batch_id}")
+        touched = [row[0] for row in written.select("event_date").distinct().collect()]  # calendar days
+        current = latest_partials(spark, state_dir).where(F.col("event_date").isin(touched))
         write_partitioned_summary(summary_from_partials(current), output_dir, dynamic=True)
 
     writer = partials.writeStream.outputMode("update").foreachBatch(write_batch)

@@ -189,7 +189,10 @@ def test_approx_distinct_within_bounds(spark, odd, valid_pdf):
 
 def test_sample_is_subset_and_reproducible(spark, odd):
     a = reports.sampled_transactions(spark, odd).collect()
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     b = reports.sampled_transactions(spark, odd).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     assert sorted(map(str, a)) == sorted(map(str, b))
     n = reports.valid_transactions(spark, odd).count()
     assert abs(len(a) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)

@@ -3,13 +3,13 @@ independence and a read-back through the report's reader."""
 
 import glob
 import hashlib
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.summary import summarize_transactions
 from ledgerline.operators.validate import valid_transactions
-from ledgerline.sources.generator import generate_transactions, write_samples
+from ledgerline.sources.generator import generate_transactions, sample_path, write_samples
 from ledgerline.sources.landing import read_transactions
 
 SHA_100K = "f831115f5621e7e58176a209441393baca94411bcc11746dca6d7fbb67b77fbc"
@@ -37,14 +37,13 @@ def test_same_rows_whatever_the_parallelism(spark):
 
 def test_written_sample_bytes_and_summary(spark, tmp_path):
     root = str(tmp_path / "samples")
-    write_samples(generate_transactions(_requests(spark, [100000]), keep_output_name=True), root)
-    folders = glob.glob(f"{root}/output_name=*")
-    assert len(folders) == 1
-    parts = sorted(glob.glob(f"{folders[0]}/part-*"))
+    write_samples(_requests(spark, [100000]), root)
+    folder = f"{root}/samples/run-0/transactions.csv"
+    parts = sorted(glob.glob(f"{folder}/part-*"))
     data = b"".join(open(p, "rb").read() for p in parts)
     assert len(data) == 9633687
     assert hashlib.sha256(data).hexdigest() == SHA_100K
-    raw = read_transactions(spark, folders[0])
+    raw = read_transactions(spark, folder)
     summary = summarize_transactions(valid_transactions(raw))
     totals = summary.agg(
         F.count(F.lit(1)), F.sum("transaction_count"), F.sum("unique_customers"), F.sum("units_sold"),
@@ -55,9 +54,17 @@ def test_written_sample_bytes_and_summary(spark, tmp_path):
     assert (str(first[0]), *first[1:]) == ("2026-05-01", "APAC", "JP", "hardware", "completed", 6, 6, 17, 2212.83, 2212.83)
 
 
-def test_one_row_request(spark, tmp_path):
-    root = str(tmp_path / "one")
-    write_samples(generate_transactions(_requests(spark, [1]), keep_output_name=True), root)
-    (folder,) = glob.glob(f"{root}/output_name=*")
-    text = "".join(open(p).read() for p in sorted(glob.glob(f"{folder}/part-*")))
-    assert text.count("\n") == 2 and os.path.basename(folder).startswith("output_name=")
+def test_writing_one_sample_again_leaves_the_others(spark, tmp_path):
+    root = str(tmp_path / "samples")
+    requests = _requests(spark, [1, 3])
+    write_samples(requests, root)
+    before = sorted(glob.glob(f"{root}/samples/run-1/transactions.csv/part-*"))
+    write_samples(requests.where("request_id = 1"), root)
+    assert sorted(glob.glob(f"{root}/samples/run-1/transactions.csv/part-*")) == before
+    text = "".join(open(p).read() for p in glob.glob(f"{root}/samples/run-0/transactions.csv/part-*"))
+    assert text.count("\n") == 2
+
+
+def test_output_names_stay_below_the_root():
+    with pytest.raises(ValueError):
+        sample_path("/out", "../elsewhere.csv")

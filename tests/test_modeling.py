@@ -1,6 +1,7 @@
 """Segments, the refund model and the forecast on the odd-rows tables."""
 
 from ledgerline import reports
+from ledgerline.operators.modeling import daily_revenue_forecast
 
 
 def test_segments_cover_each_customer_once(spark, data_dir):
@@ -11,13 +12,22 @@ def test_segments_cover_each_customer_once(spark, data_dir):
     assert set(seg["segment"]) <= set(range(4))
 
 
-def test_refund_model_reports_held_out_metrics(spark, data_dir):
-    row = reports.refund_risk_model(spark, f"{data_dir}/odd").first()
-    assert 0.0 <= row.test_auc <= 1.0 and 0.0 <= row.accuracy <= 1.0 and row.test_rows > 0
+def test_refund_model_beats_chance_on_held_out_sales(spark, data_dir):
+    row = reports.refund_risk_model(spark, f"{data_dir}/sf0.01").first()
+    assert row.test_auc > 0.6 and row.test_rows > 1000
 
 
-def test_forecast_horizon(spark, data_dir):
-    fc = reports.daily_revenue_forecast(spark, f"{data_dir}/odd").toPandas()
-    sizes = fc.groupby(fc["region"].fillna("<null>")).size()
-    assert (sizes == 28).all()
-    assert (fc["forecast_net_revenue"] >= 0).all() or fc["forecast_net_revenue"].notna().all()
+def test_forecast_by_hand(spark):
+    """EMEA sold 70 each Monday for three weeks, the null region 30 once on
+    the report's last date, a Monday, and a stale region 10 three weeks before."""
+    rows = [("EMEA", f"2026-06-{day:02d}", 70.0) for day in (1, 8, 15)] + [(None, "2026-06-22", 30.0), ("OLD", "2026-06-01", 10.0)]
+    sales = spark.createDataFrame(rows, "region string, day string, net_amount double").selectExpr(
+        "region", "date(day) AS event_date", "net_amount"
+    )
+    out = {(r.region, str(r.forecast_date)): r.forecast_net_revenue for r in daily_revenue_forecast(sales, half_life_weeks=1.0).collect()}
+    assert len(out) == 3 * 28 and min(day for _, day in out) == "2026-06-23"
+    weights = [1, 0.5, 0.25, 0.125]  # of the Mondays from the last date back
+    assert out["EMEA", "2026-06-29"] == round(70 * sum(weights[1:]) / sum(weights), 2)
+    assert out["OLD", "2026-06-29"] == round(10 * weights[3] / sum(weights), 2)
+    assert out[None, "2026-06-29"] == out[None, "2026-07-20"] == 30.0
+    assert out["EMEA", "2026-06-30"] == 0.0

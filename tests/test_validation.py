@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from ledgerline import reports
 from ledgerline.operators.summary import summarize_transactions
 from ledgerline.operators.validate import rejection_counts, valid_transactions, with_reject_reason
 from ledgerline.schema import CSV_HEADER, SUMMARY_COLUMNS
@@ -94,6 +95,16 @@ def test_narrow_select_still_rejects_short_and_long_records(spark, tmp_path):
     assert len(ids) == 7
 
 
+def test_narrow_select_finds_every_malformed_record(spark, tmp_path):
+    raw = read_transactions(spark, _write_csv(tmp_path, DIRTY_LINES))
+    assert len(raw.where("_corrupt_record is not null").select("transaction_id").collect()) == 4
+
+
+def test_each_line_is_parsed_once(spark, data_dir):
+    plan = reports.valid_transactions_from_files(spark, f"{data_dir}/odd")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
 def test_line_table_parser_matches_file_reader(spark, tmp_path):
     records = landing_records(_lines_df(spark, DIRTY_LINES))
     assert records.count() == 26
