@@ -45,7 +45,7 @@ def pack_sequences(docs: DataFrame, tokenizer_json: str, end_id: int, sequence_t
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                ids = [np.frombuffer(encoder.encode(text.as_py()) + end, "<u4") for text in some.column(1)]
+                ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(some.column(1).to_pylist())]
                 sizes = np.array([len(x) for x in ids], "i8")
                 before = held + np.cumsum(sizes) - sizes
                 held += int(sizes.sum())

@@ -1,10 +1,11 @@
 """Fast exact encoding of many whole texts with one tokenizer file.
 
 A tokenizer whose pre-tokenizer never joins characters across the start of a
-run of white space gives a text the ids of its ``white space + word`` pieces in
-a row. Most pieces of a corpus repeat, so each worker keeps the ids of pieces it
-has seen and hands only new ones to the tokenizers library. The byte-level and
-word-end BPE files that split on white space have this property.
+run of white space, nor an ASCII letter or digit to a mark after it, gives a text
+the ids of the pieces between those places in a row. Most pieces of a corpus repeat, so each worker keeps the ids of pieces it
+has seen, found by a 64-bit hash, and hands only new ones to the tokenizers
+library; numpy strings the ids of a whole batch together. The byte-level and
+word-end BPE files that split on white space and marks have this property.
 """
 
 from __future__ import annotations
@@ -15,11 +16,17 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_PIECES = 1_000_000
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+from ledgerline.llm.word_hash import SEGMENT, span_hashes
+
+MAX_KNOWN_PIECES = 1_500_000
 #: White space other than the two kinds that pieces start with; it may join
 #: them into one run, so texts that hold any are encoded in one go.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+_SPACE = np.isin(np.arange(256), list(b" \n"))
+_ALPHANUMERIC = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+#: Without the apostrophe, which may belong to the letters after it.
+_MARK = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
+_CUT = re.compile(rb"[^ \n] ")
 
 
 class PieceEncoder:
@@ -29,35 +36,94 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self.vocab_size = self._tokenizer.get_vocab_size()
-        self._ids: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces: a row for each hash, which says where its ids lie."""
+        self._rows: dict[int, int] = {}
+        self._starts = np.zeros(0, "i8")
+        self._sizes = np.zeros(0, "i8")
+        self._ids = np.zeros(0, "<u4")
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
         """Encodes new pieces in one call and keeps the ids of each."""
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = 4 * np.cumsum(np.bincount(np.array(encoding.word_ids, "i8"), minlength=len(pieces)))
-        start = 0
-        for piece, end in zip(pieces, ends.tolist()):
-            self._ids[piece] = ids[start:end]
-            start = end
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids without special tokens; null encodes as empty."""
-        if not text:
-            return b""
-        if _OTHER_SPACE.search(text):
-            return self._whole(text)
-        pieces = _PIECE.findall(text)
-        new = set(pieces).difference(self._ids)
+        sizes = np.bincount(np.array(encoding.word_ids, "i8"), minlength=len(pieces))
+        self._rows.update(zip(hashes, range(len(self._sizes), len(self._sizes) + len(pieces))))
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.append(self._sizes, sizes)
+        self._ids = np.append(self._ids, np.array(encoding.ids, "<u4"))
+
+    def _joined(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each of several non-empty parts of texts."""
+        data = b"".join(parts)
+        codes = np.frombuffer(data, "u1")
+        ends = np.cumsum([len(part) for part in parts])
+        space = _SPACE[codes]
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[1:] |= _MARK[codes[1:]] & _ALPHANUMERIC[codes[:-1]]
+        begins[0] = True
+        begins[ends[:-1]] = True
+        starts = np.flatnonzero(begins)
+        stops = np.append(starts[1:], len(data))
+        hashes, first, place = np.unique(span_hashes(codes, starts, stops), return_index=True, return_inverse=True)
+        if len(self._rows) + len(hashes) > MAX_KNOWN_PIECES:
+            self._forget()
+        keys = hashes.tolist()
+        new = [i for i, key in enumerate(keys) if key not in self._rows]
         if new:
-            if len(self._ids) + len(new) > MAX_CACHED_PIECES:
-                self._ids.clear()
-                new = set(pieces)
-            self._learn(list(new))
-        return b"".join(map(self._ids.__getitem__, pieces))
+            spans = zip(starts[first[new]].tolist(), stops[first[new]].tolist())
+            self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
+        rows = np.array([self._rows[key] for key in keys])[place]
+        sizes = self._sizes[rows]
+        after = np.cumsum(sizes)
+        ids = self._ids[np.repeat(self._starts[rows] - after + sizes, sizes) + np.arange(after[-1])]
+        cuts = after[np.searchsorted(starts, ends) - 1].tolist()
+        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids without special tokens; null encodes as empty."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        owners: list[int] = []
+        parts: list[bytes] = []
+        held = 0
+
+        def flush() -> None:
+            if parts:
+                for owner, ids in zip(owners, self._joined(parts)):
+                    out[owner].append(ids)
+                owners.clear()
+                parts.clear()
+
+        for i, text in enumerate(texts):
+            if text and _OTHER_SPACE.search(text):
+                out[i].append(self._whole(text))
+            elif text:
+                for part in _parts(text.encode()):
+                    if held + len(part) >= SEGMENT:
+                        flush()
+                        held = 0
+                    if len(part) >= SEGMENT:  # a word that long
+                        out[i].append(self._whole(part.decode()))
+                        continue
+                    owners.append(i)
+                    parts.append(part)
+                    held += len(part)
+        flush()
+        return [b"".join(ids) for ids in out]
+
+
+def _parts(data: bytes) -> list[bytes]:
+    """A long text cut at the start of white space about every half segment."""
+    parts = []
+    while len(data) >= SEGMENT and (cut := _CUT.search(data, SEGMENT // 2)):
+        parts.append(data[: cut.start() + 1])
+        data = data[cut.start() + 1 :]
+    return [*parts, data]
 
 
 @lru_cache(maxsize=4)

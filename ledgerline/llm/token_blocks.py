@@ -53,9 +53,10 @@ def write_token_blocks(
             names = ["shard", "first_token", "n_tokens", "width", "doc_ids", "doc_ends", "packed"]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts.append(encoder.encode(text.as_py()) + end)
+        slices = (batch.slice(at, 256) for batch in batches for at in range(0, batch.num_rows, 256))
+        for some in slices:
+            for doc_id, ids in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+                parts.append(ids + end)
                 held += len(parts[-1]) // 4
                 doc_ids.append(doc_id)
                 ends.append(held)

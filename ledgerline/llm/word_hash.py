@@ -33,6 +33,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes between each start and stop; ``codes`` holds fewer
+    than ``SEGMENT`` bytes."""
+    powers, inverse = _powers()
+    sums = np.zeros(len(codes) + 1, "u8")
+    np.cumsum((codes.astype("u8") + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One unsigned hash a word, in order; none for null."""
     return _hashes((text or "").encode("utf-8", "surrogatepass").lower())
@@ -51,11 +60,7 @@ def _hashes(data: bytes) -> np.ndarray:
         return np.concatenate(parts)
     codes = np.frombuffer(data, "u1")
     edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    powers, inverse = _powers()
-    sums = np.zeros(len(codes) + 1, "u8")
-    np.cumsum((codes.astype("u8") + np.uint64(1)) * powers[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return span_hashes(codes, edges[::2], edges[1::2])
 
 
 def gram_hashes(words: np.ndarray, order: int) -> np.ndarray:

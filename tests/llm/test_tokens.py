@@ -37,9 +37,12 @@ def test_pieces_encode_like_whole_texts(name):
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.sampled_from(list("ab'sST12.#é́ß\n\t\r  　\x1c<|>")) | st.characters(exclude_categories=["Cs"]), max_size=40))
     def same(text):
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
     same()
+    many = ["", "a b", None, "x\n", "\n y  ", "long words and  spaces " * 60_000, "tab\there", "b" * 20]
+    for text, ids in zip(many, encoder.encode(many)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 17, 32])
