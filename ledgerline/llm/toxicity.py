@@ -3,10 +3,12 @@
 Only positive labels are used: a linear model over the presence of words is
 trained with the non-negative positive-unlabelled risk, which takes the toxic
 share of the unlabelled sample (the class prior) off its apparent errors and
-never lets the estimated risk of the negatives fall below zero.
+never lets the estimated risk of the negatives fall below zero. The model's
+margins become probabilities by the same prior: among texts of like margin, the
+toxic share is the prior times how much likelier toxic texts are to reach it.
 
 Texts are scored whole. Null and empty texts hold no words and get the model's
-base score. Without any positive example every text scores the class prior.
+lowest score. Without any positive example every text scores the class prior.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from ledgerline.llm.quality_kernel import isotonic
 from ledgerline.llm.samples import sample_ids
 from ledgerline.llm.word_hash import word_hashes
 
@@ -40,15 +43,17 @@ def distinct_words(text: str | None) -> np.ndarray:
 class ToxicityModel:
     words: np.ndarray  # sorted hashes
     weights: np.ndarray
-    bias: float
+    #: Margins from which each of the rising probabilities holds.
+    steps: np.ndarray
+    levels: np.ndarray
 
     def score(self, text: str | None) -> float:
         own = distinct_words(text)
         place = np.searchsorted(self.words, own).clip(max=max(0, len(self.words) - 1))
-        z = self.bias
+        z = 0.0
         if len(self.words) and len(own):
             z += self.weights[place[self.words[place] == own]].sum()
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        return float(self.levels[max(0, np.searchsorted(self.steps, z + 1e-6, side="right") - 1)])
 
 
 def fit_nonnegative_pu(
@@ -62,7 +67,7 @@ def fit_nonnegative_pu(
     theta[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, rounds + 1):
-        p, u = (x @ theta for x in rows)
+        p, u = (x @ theta.astype(x.dtype) for x in rows)
         sp, su = 1 / (1 + np.exp(-p)), 1 / (1 + np.exp(-u))
         negative_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
         as_positive = prior * rows[0].T @ (sp - 1) / len(p)
@@ -74,6 +79,14 @@ def fit_nonnegative_pu(
     return theta[:-1], float(theta[-1])
 
 
+def calibrate(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Steps and probabilities for the margins of the two samples."""
+    steps = np.unique(np.quantile(np.concatenate([positive, unlabelled]), np.linspace(0, 1, 201), method="lower"))
+    toxic, all_ = (np.histogram(x, np.append(steps, np.inf))[0] for x in (positive, unlabelled))
+    weight = (all_ + 0.5) / len(unlabelled)
+    return steps, isotonic(np.minimum(1, prior * toxic / len(positive) / weight), weight)
+
+
 def _presence(documents: list[np.ndarray], words: np.ndarray) -> np.ndarray:
     out = np.zeros((len(documents), len(words)), "f4")
     for row, own in zip(out, documents):
@@ -105,7 +118,7 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", words_of("text")).collect()
     samples = {kind: [np.frombuffer(own, "u8") for toxic, own in rows if toxic == kind] for kind in (True, False)}
     if not samples[True] or not samples[False]:
-        return ToxicityModel(np.zeros(0, "u8"), np.zeros(0), float(np.log(prior / (1 - prior))))
+        return ToxicityModel(np.zeros(0, "u8"), np.zeros(0), np.zeros(1), np.array([prior]))
     words, in_positive = np.unique(np.concatenate(samples[True]), return_counts=True)
     common = in_positive >= MIN_DOCUMENTS
     words, in_positive = words[common], in_positive[common]
@@ -115,8 +128,9 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float) -> Toxic
     deviation = np.abs(in_positive / n - in_unlabelled / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m))
     best = np.sort(np.argsort(-deviation, kind="stable")[:MAX_WORDS])
     words = words[best[deviation[best] >= MIN_DEVIATION]]
-    weights, bias = fit_nonnegative_pu(_presence(samples[True], words), _presence(samples[False], words), prior)
-    return ToxicityModel(words, weights, bias)
+    positive, unlabelled = _presence(samples[True], words), _presence(samples[False], words)
+    weights, _ = fit_nonnegative_pu(positive, unlabelled, prior)
+    return ToxicityModel(words, weights, *calibrate(positive @ weights, unlabelled @ weights, prior))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
