@@ -39,22 +39,30 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Known pieces: a row for each hash, which says where its ids lie."""
-        self._rows: dict[int, int] = {}
+        """Known pieces, in order of their hashes, and where the ids of each lie."""
+        self._hashes = np.zeros(0, "u8")
         self._starts = np.zeros(0, "i8")
-        self._sizes = np.zeros(0, "i8")
+        self._sizes = np.zeros(0, "i4")
         self._ids = np.zeros(0, "<u4")
 
+    def _unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Places in ``hashes``, which rise, of those not known yet."""
+        if not len(self._hashes):
+            return np.arange(len(hashes))
+        rows = np.searchsorted(self._hashes, hashes).clip(max=len(self._hashes) - 1)
+        return np.flatnonzero(self._hashes[rows] != hashes)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encodes new pieces in one call and keeps the ids of each."""
         encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, "i8"), minlength=len(pieces))
-        self._rows.update(zip(hashes, range(len(self._sizes), len(self._sizes) + len(pieces))))
-        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
-        self._sizes = np.append(self._sizes, sizes)
+        places = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, places, hashes)
+        self._starts = np.insert(self._starts, places, len(self._ids) + np.cumsum(sizes) - sizes)
+        self._sizes = np.insert(self._sizes, places, sizes)
         self._ids = np.append(self._ids, np.array(encoding.ids, "<u4"))
 
     def _joined(self, parts: list[bytes]) -> list[bytes]:
@@ -71,15 +79,14 @@ class PieceEncoder:
         starts = np.flatnonzero(begins)
         stops = np.append(starts[1:], len(data))
         hashes, first, place = np.unique(span_hashes(codes, starts, stops), return_index=True, return_inverse=True)
-        if len(self._rows) + len(hashes) > MAX_KNOWN_PIECES:
+        if len(self._hashes) + len(hashes) > MAX_KNOWN_PIECES:
             self._forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self._rows]
-        if new:
+        new = self._unknown(hashes)
+        if len(new):
             spans = zip(starts[first[new]].tolist(), stops[first[new]].tolist())
-            self._learn([keys[i] for i in new], [data[a:b].decode() for a, b in spans])
-        rows = np.array([self._rows[key] for key in keys])[place]
-        sizes = self._sizes[rows]
+            self._learn(hashes[new], [data[a:b].decode() for a, b in spans])
+        rows = np.searchsorted(self._hashes, hashes)[place]
+        sizes = self._sizes[rows].astype("i8")
         after = np.cumsum(sizes)
         ids = self._ids[np.repeat(self._starts[rows] - after + sizes, sizes) + np.arange(after[-1])]
         cuts = after[np.searchsorted(starts, ends) - 1].tolist()
