@@ -35,6 +35,8 @@ SHINGLE_WORDS = 3
 DISTANCE = 2
 SEGMENTS = 8
 DENSE = 64
+#: Up to so many ids of dropped documents, 8 bytes each, go to every executor.
+BROADCAST_IDS = 500_000
 _BLOCK = 1 << 16
 
 
@@ -128,7 +130,9 @@ def drop_near_duplicates(
     """``docs`` with one row of each group, the one with the smallest id. Rows
     without an id stay."""
     groups = near_duplicates(docs, shingle_words, distance, segments)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicate-ids")
+    if others.count() <= BROADCAST_IDS:  # spares the texts a shuffle
+        others = F.broadcast(others)
     repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = docs.join(others, "doc_id", "left_anti")
     if repeated.isEmpty():
