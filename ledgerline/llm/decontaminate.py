@@ -35,8 +35,12 @@ COVERAGE = 20
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
+_LOWER = {upper: upper + 32 for upper in range(65, 91)}
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-HITS = "struct<n_words:bigint,spans:array<struct<start:int,stop:int>>,items:array<string>>"
+#: Each span's first word and the one after its last, and the same in characters.
+HITS = (
+    "struct<n_words:bigint,spans:array<struct<start:int,stop:int,first_char:int,end_char:int>>,items:array<string>>"
+)
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -174,20 +178,28 @@ def passage_blocks(items: DataFrame, window: int = WINDOW, block_words: int = BL
     yield index.finish()
 
 
+def _with_characters(text: str, spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """The spans of words with their places in the text."""
+    places = [m.span() for m in _WORD.finditer(text.translate(_LOWER))] if spans else []
+    return [{"start": a, "stop": b, "first_char": places[a][0], "end_char": places[b - 1][1]} for a, b in spans]
+
+
 def find_passages(text: Column, index: PassageIndex) -> Column:
     """(n_words, spans of hit words, sorted ids of the items hit) of each text."""
 
     @arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
         rows = []
-        for text in texts:
-            words = normal_words(text.as_py())
+        for text in texts.to_pylist():
+            words = normal_words(text)
             spans, items = index.find(words)
-            rows.append({"n_words": len(words), "spans": [{"start": a, "stop": b} for a, b in spans], "items": sorted(items)})
-        span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
+            rows.append({"n_words": len(words), "spans": _with_characters(text, spans), "items": sorted(items)})
+        span = pa.struct([(name, pa.int32()) for name in ("start", "stop", "first_char", "end_char")])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))]))
 
-    return hits(text)
+    # Spark copies a deterministic call into every filter on its result, which
+    # would search each text again, in a further Python process for each task.
+    return hits.asNondeterministic()(text)
 
 
 def _covered(spans: Column) -> Column:
@@ -227,20 +239,26 @@ def mark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, colum
 
 
 def cut_passages(text: Column, spans: Column) -> Column:
-    """The text without the characters from the first to the last word of each span."""
-
-    @arrow_udf("string")
-    def cut(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), all_spans.to_pylist()):
-            if spans:
-                places = [m.span() for m in _WORD.finditer(re.sub("[A-Z]", "a", text))]
-                for start, stop in reversed(merge_spans((s["start"], s["stop"]) for s in spans)):
-                    text = text[: places[start][0]] + text[places[stop - 1][1] :]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return F.when(F.size(spans) > 0, cut(text, spans)).otherwise(text)
+    """The text without the characters from the first to the last word of each
+    span; what lies between spans that touch goes too."""
+    none = F.lit(0)
+    start = F.struct(none.alias("word"), none.alias("char"), F.lit("").alias("kept"))
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.when(
+            (span["start"] > done["word"]) | (done["char"] == 0),
+            F.substring(text, done["char"] + 1, span["first_char"] - done["char"]),
+        ).otherwise("")
+        return F.struct(
+            F.greatest(done["word"], span["stop"]).alias("word"),
+            F.greatest(done["char"], span["end_char"]).alias("char"),
+            F.concat(done["kept"], gap).alias("kept"),
+        )
+
+    def rest(done: Column) -> Column:
+        return F.concat(done["kept"], F.substring(text, done["char"] + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, step, rest)).otherwise(text)
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
