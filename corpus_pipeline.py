@@ -17,6 +17,18 @@ from ledgerline.session import work_dir
 from ledgerline.sources.tables import read_table
 
 
+#: Most documents that a task hands to Python at once.
+BATCH_DOCUMENTS = 1024
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keeps batches of whole documents small in memory; a lower setting of the
+    session stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_DOCUMENTS:
+        spark.conf.set(setting, BATCH_DOCUMENTS)
+
+
 def _with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with another text, and its length where that has changed."""
     new = "new_text"
@@ -31,17 +43,20 @@ def _with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 def keep_good_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose lines are mostly content."""
+    _limit_batches(spark)
     model = line_quality.train_line_model(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(line_quality.line_quality(F.col("text"), model)["kept"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """No contaminated documents, and no benchmark passages in the others."""
+    _limit_batches(spark)
     clean = decontaminate.remove_passages(docs, read_table(spark, tables_dir, "benchmark"))
     return _with_text(clean, F.col("clean_text")).select(docs.columns)
 
@@ -54,6 +69,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences."""
+    _limit_batches(spark)
     return queries.pack(docs)
 
 
