@@ -17,6 +17,7 @@ from ledgerline.operators import (
     baskets,
     customers,
     distribution,
+    double_charges,
     landing_audit,
     modeling,
     quality,
@@ -43,6 +44,12 @@ def enriched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.valid_transactions(raw_transactions(spark, tables_dir))
 
 
+def settled_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid, enriched rows of ``txn_settled``, sales whose status is final."""
+    settled = read_table(spark, tables_dir, "txn_settled").withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
+    return validate.valid_transactions(settled)
+
+
 def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validated rows enriched with event time, date, gross and net amount."""
     return enriched_transactions(spark, tables_dir)
@@ -357,8 +364,12 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out quality of a refund and chargeback risk model, learned from a
     year of sales whose final status is known."""
-    settled = read_table(spark, tables_dir, "txn_settled").withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
-    return modeling.refund_risk_model(validate.valid_transactions(settled))
+    return modeling.refund_risk_model(settled_transactions(spark, tables_dir))
+
+
+def suspected_double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that repeat another within ten minutes, with that other sale."""
+    return double_charges.suspected_double_charges(settled_transactions(spark, tables_dir))
 
 
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
