@@ -5,7 +5,7 @@ n-grams with their counts, as arrays, to the count table, which is partitioned b
 n-gram hash; there the counts of all chunks are joined to the chunks' n-grams
 and sent back, and each chunk sums the scores of its documents. However often an
 n-gram occurs, a chunk sends it once, so frequent ones weigh no more than rare
-ones. Nothing is pruned.
+ones. Hashes travel in order, as compressed gaps. Nothing is pruned.
 
 A document never vouches for itself: its own counts are taken off before it is
 scored. A word's score is the relative frequency of the longest n-gram ending in
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.word_hash import gram_hashes, word_hashes
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 16 << 20
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, log_score double"
@@ -42,6 +42,19 @@ def _chunk_grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray],
     return words, distinct, counts
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed with equal places of all of them together,
+    as their upper bytes are mostly alike."""
+    planes = np.ascontiguousarray(values).view("u1").reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), "u1")
+    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
+
+
 def _bucket_edges(buckets: int) -> np.ndarray:
     return np.array([(i << 64) // buckets for i in range(1, buckets)], "u8")
 
@@ -82,20 +95,20 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
         words, distinct, counts = _chunk_grams(table["text"], order)
         cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
         rows = [
-            (chunk, bucket, distinct[a:b].tobytes(), counts[a:b].astype("<u4").tobytes())
+            (chunk, bucket, _squeeze(np.diff(distinct[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b].astype("<i8")))
             for bucket, (a, b) in enumerate(zip(cuts, cuts[1:]))
             if b > a
         ]
         return _packets(rows)
 
     def total(table: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(x.as_py(), "<u8") for x in table["grams"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
+        grams = [np.cumsum(_expand(x.as_py()).view("<u8")) for x in table["grams"]]
+        counts = np.concatenate([_expand(x.as_py()) for x in table["counts"]])
         _, place = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(place, counts).astype("<i8")[place]
         ends = np.cumsum([len(x) for x in grams])
         rows = [
-            (chunk, bucket, b"", part.tobytes())
+            (chunk, bucket, b"", _squeeze(part))
             for chunk, bucket, part in zip(
                 table["chunk"].to_pylist(), table["bucket"].to_pylist(), np.split(sums, ends[:-1])
             )
@@ -108,7 +121,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words, distinct, _ = _chunk_grams(texts["text"], order)
         parts = sorted(zip(counts["bucket"].to_pylist(), counts["counts"].to_pylist()))
-        totals = np.frombuffer(b"".join(part for _, part in parts), "<i8")
+        totals = np.concatenate([np.zeros(0, "i8"), *(_expand(part) for _, part in parts)])
         rows = [(len(own), *_score(own, order, distinct, totals, corpus_words)) if len(own) else (0, 0, None) for own in words]
         n_words, backed_off, sums = zip(*rows)
         return pa.table(

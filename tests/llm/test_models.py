@@ -57,6 +57,13 @@ def test_backoff_scores_match_brute_force(spark):
             assert rows[i] is None if wanted is None else abs(rows[i] - wanted) < 1e-9
 
 
+def test_backoff_scores_use_two_words_of_context(spark):
+    texts = _texts(60, 8)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.log_score for r in backoff_scores(docs).collect()}
+    assert all(abs(rows[i] - wanted) < 1e-9 for i, wanted in enumerate(_plain_scores(texts, 3)))
+
+
 def test_backoff_scores_of_nothing(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
