@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import backoff_scores as backoff
@@ -60,15 +60,43 @@ def pack(docs: DataFrame) -> DataFrame:
     )
 
 
+def _ordinary_strings(word: Column) -> list[Column]:
+    """What a word can look like in names, paths, links and dates, and other
+    strings without a secret, together over all characters of a token."""
+    lower, title, upper = F.lower(word), F.initcap(word), F.upper(word)
+    number = F.pmod(F.xxhash64(word), F.lit(2_000_000_000))
+    time = F.timestamp_seconds(number)
+    letters = F.substring(F.regexp_replace(F.base64(F.unhex(F.md5(word))), "[^A-Za-z]", ""), 1, 5)
+    uuid = F.regexp_replace(F.md5(word), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return [
+        word,
+        F.concat(lower, title, title),
+        F.concat_ws("_", upper, upper, number % 100),
+        F.concat_ws("_", title, title, F.date_format(time, "yyyy")),
+        F.concat_ws("-", lower, number % 1000, lower),
+        F.concat_ws("/", F.lit(""), lower, F.date_format(time, "yyyy/MM/dd"), title, lower),
+        F.concat_ws("/", upper, F.concat(F.substring(lower, 1, 1), number % 10), F.concat(title, title), F.upper(letters)),
+        F.concat_ws("/", F.concat(F.upper(letters), number % 10), F.concat(F.lower(letters), title), lower),
+        F.concat(lower, F.lit("="), lower, F.lit("+"), title, F.lit("+"), number % 100),
+        F.date_format(time, "yyyy-MM-dd'T'HHmmss'Z'"),
+        F.date_format(time, "yyyyMMddHHmmss"),
+        uuid,
+        F.upper(uuid),
+        F.repeat(F.substring(F.lit("-=_+/"), (number % 5 + 1).cast("int"), F.lit(1)), F.lit(8)),
+    ]
+
+
 def secret_samples(docs: DataFrame) -> DataFrame:
-    """Labelled strings: words of a bounded sample of documents as ordinary
-    identifiers, and digests of the same words, in base 64, as random strings."""
+    """Labelled strings: ordinary ones made of the words of a bounded sample of
+    documents, and digests of the same words, in base 64, as random strings."""
     chosen = F.broadcast(sample_ids(docs.select("doc_id"), IDENTIFIER_DOCUMENTS))
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
-    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{6,}"), F.lit(0))).alias("word"))
+    alone = r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{3,}(?![A-Za-z0-9+/_=-])"
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(alone), F.lit(0))).alias("word"))
     digest = F.rtrim(F.base64(F.unhex(F.sha2("word", 256))), F.lit("="))
-    both = F.array(F.struct(F.col("word").alias("text"), F.lit(False).alias("is_random")), F.struct(digest.alias("text"), F.lit(True).alias("is_random")))
-    return words.distinct().select(F.explode(both).alias("s")).select("s.*")
+    both = [F.struct(text.alias("text"), F.lit(False).alias("is_random")) for text in _ordinary_strings(F.col("word"))]
+    both.append(F.struct(digest.alias("text"), F.lit(True).alias("is_random")))
+    return words.distinct().select(F.explode(F.array(*both)).alias("s")).select("s.*")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
