@@ -1,9 +1,11 @@
 """The main text of a web page, by two passes over its blocks.
 
 A page is cut into blocks at block-level tags. The first pass decides the clear
-blocks: those inside menus, headers, footers, sidebars, notices, adverts, forms
-and comments, and those that are mostly links, are clutter; long enough blocks
-with many function words and few links are content. The second pass gives every
+blocks: those inside menus, headers, footers, sidebars, notices, adverts and
+comments, and those that are mostly links, are clutter; long enough blocks
+with many function words and few links are content. A form, or an element whose
+name only mentions clutter among other words, is clutter unless it holds such
+content or an article. The second pass gives every
 undecided block, mostly short ones, the label of the nearest decided blocks,
 content where they disagree at equal distance. Inside an article or main element
 the element itself vouches for its text: only blocks decided there count as
@@ -37,46 +39,83 @@ BLOCK_TAGS = frozenset(
     tbody td tfoot th thead title tr ul""".split()
 )
 #: Elements whose text is never part of an article.
-CLUTTER_TAGS = frozenset("nav footer aside form menu head title dialog button select svg template noscript iframe object canvas".split())
-#: The same, by a word of the class, id or role attribute.
+CLUTTER_TAGS = frozenset("nav footer aside menu head title dialog button select svg template noscript iframe object canvas".split())
+#: The same, by a word of the class, id, role or aria-label attribute.
 _CLUTTER_NAME = re.compile(
-    r"""(?<![a-z])(ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|navbar|nav|navigation|breadcrumbs?|
+    r"""(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|side|menu|navbar|nav|navigation|breadcrumbs?|
     footer|masthead|cookies?|consent|notice|popup|modal|alert|newsletter|subscribe|signup|login|comments?|replies|
     disqus|related|recommended|share|sharing|social|widget|complementary|contentinfo)(?![a-z])""",
     re.X | re.I,
 )
+#: Words beside those that say no more than where or what kind of box it is.
+_BOX_NAME = re.compile(
+    r"""(?<![a-z])(?:area|bar|block|body|bottom|box|buttons?|container|form|icons?|inner|items?|left|links?|lists?|outer|
+    posts?|primary|right|secondary|section|slot|text|title|top|unit|wrap|wrapper)(?![a-z])""",
+    re.X | re.I,
+)
+_LETTER = re.compile(r"[^\W\d_]")
+#: Tags whose id names the topic of a part of an article, and ids that don't.
+_TOPIC_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_READERS_PART = re.compile(r"comments?|replies|disqus", re.I)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|xmp)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_NAMES = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 MOSTLY_LINKS = 0.5
 LONG_BLOCK = 70
 FUNCTION_WORD_SHARE = 0.15
 
 
+class _Suspect:
+    """An element that is clutter unless something inside vouches for it."""
+
+    __slots__ = ("parent", "vouched")
+
+    def __init__(self, parent: _Suspect | None):
+        self.parent, self.vouched = parent, False
+
+
+def _vouch(suspect: _Suspect | None) -> None:
+    """Clears an element and those around it."""
+    while suspect and not suspect.vouched:
+        suspect.vouched = True
+        suspect = suspect.parent
+
+
 class _Block:
-    __slots__ = ("text", "linked", "clutter", "article")
+    __slots__ = ("text", "linked", "clutter", "suspect", "article")
 
-    def __init__(self, clutter: bool, article: int):
-        self.text, self.linked, self.clutter, self.article = [], 0, clutter, article
+    def __init__(self, clutter: bool, suspect: _Suspect | None, article: int):
+        self.text, self.linked, self.clutter, self.suspect, self.article = [], 0, clutter, suspect, article
 
 
-def _is_clutter(tag: str, attributes: str, in_article: bool) -> bool:
+def _looks_like_clutter(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether the element is clutter for certain, and whether it may be."""
     if tag in CLUTTER_TAGS or (tag == "header" and not in_article):
-        return True
+        return True, False
     if tag in ("body", "html", "article", "main"):
-        return False
-    return any(_CLUTTER_NAME.search(names) for names in _NAMES.findall(attributes))
+        return False, False
+    maybe = tag == "form"
+    for attribute, value in _NAMES.findall(attributes):
+        value = value.strip("\"'")
+        if in_article and tag in _TOPIC_TAGS and attribute.lower() == "id" and not _READERS_PART.fullmatch(value):
+            continue
+        for name in value.split() if attribute.lower() == "class" else [value]:
+            others, found = _CLUTTER_NAME.subn("", name)
+            if found and not _LETTER.search(_BOX_NAME.sub("", others)):
+                return True, False
+            maybe = maybe or found > 0
+    return False, maybe
 
 
 def _blocks(page: str) -> list[_Block]:
     """The page's runs of text between block-level tags."""
-    blocks = [_Block(False, 0)]
-    stack: list[tuple[str, bool, int]] = []
-    clutter, article, articles, links, at = False, 0, 0, 0, 0
+    blocks = [_Block(False, None, 0)]
+    stack: list[tuple[str, bool, _Suspect | None, int]] = []
+    clutter, suspect, article, articles, links, at = False, None, 0, 0, 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -97,23 +136,26 @@ def _blocks(page: str) -> list[_Block]:
             continue
         container = tag in BLOCK_TAGS or tag in CLUTTER_TAGS
         if container and not closing and stack and stack[-1][0] in ("p", "li") and (tag == stack[-1][0] or stack[-1][0] == "p"):
-            _, clutter, article = stack.pop()  # a new block ends an open paragraph
+            _, clutter, suspect, article = stack.pop()  # a new block ends an open paragraph
         if closing:
-            if any(name == tag for name, _, _ in stack):
+            if any(name == tag for name, *_ in stack):
                 while True:
-                    name, clutter, article = stack.pop()
+                    name, clutter, suspect, article = stack.pop()
                     if name == tag:
                         break
         elif tag not in ("p", "li", "hr", "option") or _NAMES.search(mark[4]):
             if not mark[4].rstrip().endswith("/"):
-                stack.append((tag, clutter, article))
-                clutter = clutter or _is_clutter(tag, mark[4], article > 0)
+                stack.append((tag, clutter, suspect, article))
+                certain, maybe = _looks_like_clutter(tag, mark[4], article > 0)
+                clutter = clutter or certain
+                suspect = _Suspect(suspect) if maybe else suspect
                 if tag in ("article", "main") and not article:
+                    _vouch(suspect)
                     articles += 1
                     article = articles
-        if container or blocks[-1].clutter != clutter:
+        if container or blocks[-1].clutter != clutter or blocks[-1].suspect is not suspect:
             links = 0 if container else links
-            blocks.append(_Block(clutter, article))
+            blocks.append(_Block(clutter, suspect, article))
     add(page[at:])
     return blocks
 
@@ -151,6 +193,12 @@ def page_text(page: str | None) -> str:
         text = " ".join(html.unescape("".join(block.text)).split())
         if text:
             found.append((block, text, _decide(block, text)))
+            if found[-1][2]:
+                _vouch(block.suspect)
+    for i, (block, text, _) in enumerate(found):
+        if block.suspect and not block.suspect.vouched:
+            block.clutter = True
+            found[i] = (block, text, False)
     keep = [False] * len(found)
     for article in {block.article for block, _, _ in found}:
         own = [i for i, (block, _, _) in enumerate(found) if block.article == article and not (article and block.clutter)]
