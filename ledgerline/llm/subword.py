@@ -34,7 +34,7 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._literals = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.vocab_size = self._tokenizer.get_vocab_size()
         self._forget()
 
@@ -52,6 +52,11 @@ class PieceEncoder:
         rows = np.searchsorted(self._hashes, hashes).clip(max=len(self._hashes) - 1)
         return np.flatnonzero(self._hashes[rows] != hashes)
 
+    def _is_joined(self, text: str) -> bool:
+        """Whether the text may hold ids that span several pieces: those of
+        other white space, or of an added token written out."""
+        return bool(_OTHER_SPACE.search(text)) or any(literal in text for literal in self._literals)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -107,7 +112,7 @@ class PieceEncoder:
                 parts.clear()
 
         for i, text in enumerate(texts):
-            if text and _OTHER_SPACE.search(text):
+            if text and self._is_joined(text):
                 out[i].append(self._whole(text))
             elif text:
                 for part in _parts(text.encode()):

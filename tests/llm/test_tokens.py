@@ -23,16 +23,13 @@ def _path(name):
 
 
 def _direct(name, text):
-    tokenizer = Tokenizer.from_file(_path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(_path(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_pieces_encode_like_whole_texts(name):
     encoder = PieceEncoder(read_tokenizer(_path(name)))
     tokenizer = Tokenizer.from_file(_path(name))
-    tokenizer.encode_special_tokens = True
 
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.sampled_from(list("ab'sST12.#é́ß\n\t\r  　\x1c<|>")) | st.characters(exclude_categories=["Cs"]), max_size=40))
@@ -40,7 +37,7 @@ def test_pieces_encode_like_whole_texts(name):
         assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
     same()
-    many = ["", "a b", None, "x\n", "\n y  ", "long words and  spaces " * 60_000, "tab\there", "b" * 20]
+    many = ["", "a b", None, "x\n", "\n y  ", "long words and  spaces " * 60_000, "tab\there", "b" * 20, "end <|endoftext|> next", "a<|startoftext|>b"]
     for text, ids in zip(many, encoder.encode(many)):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
