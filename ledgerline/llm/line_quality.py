@@ -25,7 +25,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 #: Training reads at most this many labelled documents, those whose id hashes
-#: lowest, and at most this many lines of each.
+#: lowest, and all their lines, in pieces of at most this many.
 TRAINING_DOCUMENTS = 3000
 TRAINING_LINES = 40
 SYMBOLS = "#*$%&|<>"
@@ -133,7 +133,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TR
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
-        .select("quality", F.slice(F.split(F.coalesce("text", F.lit("")), "\n"), 1, TRAINING_LINES).alias("lines"))
+        .select("quality", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
         .collect()
     )
     texts = [(quality, [line for line in lines if line.split()]) for quality, lines in rows]
@@ -144,13 +144,17 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TR
     for quality, lines in texts:
         for line in set(lines) if quality else ():
             shared[line] = shared.get(line, 0) + 1
-    length = max(len(lines) for _, lines in texts)
-    features = np.zeros((len(texts), length, len(line_features("", False))))
-    targets = np.zeros((len(texts), length), int)
-    for i, (quality, lines) in enumerate(texts):
-        features[i, : len(lines)] = _features(lines)
-        targets[i, : len(lines)] = [int(not quality or shared[line] > 2) for line in lines]
-    return fit_line_model(features, targets, np.array([len(lines) for _, lines in texts]))
+    pieces = []
+    for quality, lines in texts:
+        own, target = _features(lines), [int(not quality or shared[line] > 2) for line in lines]
+        pieces += [(own[i : i + TRAINING_LINES], target[i : i + TRAINING_LINES]) for i in range(0, len(lines), TRAINING_LINES)]
+    sizes = np.array([len(target) for _, target in pieces])
+    features = np.zeros((len(pieces), sizes.max(), len(line_features("", False))))
+    targets = np.zeros((len(pieces), sizes.max()), int)
+    for i, (own, target) in enumerate(pieces):
+        features[i, : len(target)] = own
+        targets[i, : len(target)] = target
+    return fit_line_model(features, targets, sizes)
 
 
 def _features(lines: list[str]) -> np.ndarray:
