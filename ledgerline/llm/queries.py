@@ -1,7 +1,8 @@
 """The corpus operators over a folder of tables: ``documents`` (doc_id, text,
 ...), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
-``labels`` (doc_id, quality, toxic). Each function takes a session and the
-folder and returns one row a document, page or piece."""
+``labels`` (doc_id, quality, toxic) and ``conversations`` (conv_id, turn, role,
+text). Each function takes a session and the folder, or the rows themselves, and
+returns one row a document, page, piece, conversation or word."""
 
 from __future__ import annotations
 
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import backoff_scores as backoff
-from ledgerline.llm import decontaminate, line_quality, main_text, packing, quality_kernel, secret_scan, simhash
-from ledgerline.llm import token_blocks, toxicity
+from ledgerline.llm import chat_format, decontaminate, line_quality, main_text, merkle_manifest, packing
+from ledgerline.llm import quality_kernel, secret_scan, simhash, spelling_variants, token_blocks, toxicity
 from ledgerline.llm.samples import held_out, sample_ids
 from ledgerline.llm.subword import read_tokenizer
 from ledgerline.session import work_dir
@@ -171,3 +172,45 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the smallest id of its group."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as token ids and a loss mask, written and read back."""
+    return conversation_digests(read_table(spark, tables_dir, "conversations"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Writes ``turns`` (conv_id, turn, role, text) as token ids with a loss mask
+    and sums up what the written conversations say and what a model learns."""
+    spark, tokenizer = turns.sparkSession, tokenizer_file("byte_bpe_50k.json")
+    path = work_dir(spark, "conversations")
+    chat_format.format_conversations(turns, tokenizer).write.parquet(path)
+    said = chat_format.read_conversations(spark.read.schema(chat_format.FORMATTED_SCHEMA).parquet(path), tokenizer)
+    turn_texts = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return said.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turn_texts, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def document_leaf(n_chars: Column | None = None) -> Column:
+    """The digest of a row of ``documents``; ``n_chars`` may come from elsewhere."""
+    own = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars") if n_chars is None else n_chars, F.col("text")]
+    return merkle_manifest.row_digest(*own)
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's leaf, witness and roots in a Merkle tree a language."""
+    leaves = read_table(spark, tables_dir, "documents").select("doc_id", "lang", document_leaf().alias("leaf"))
+    manifest = merkle_manifest.build_manifest(leaves, digest="leaf", tree="lang", key="doc_id")
+    return manifest.select("row.*", "subroot", "root", "witness")
+
+
+def document_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents with the common word each may be a variant of."""
+    return spelling_variants.spelling_variants(read_table(spark, tables_dir, "documents"))
