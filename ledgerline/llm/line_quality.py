@@ -13,10 +13,12 @@ one pass a line.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -25,7 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 #: Training reads at most this many labelled documents, those whose id hashes
-#: lowest, and all their lines, in pieces of at most this many.
+#: lowest, and all their lines, in pieces of at most this many. Only the lines'
+#: features and hashes leave the tasks.
 TRAINING_DOCUMENTS = 3000
 TRAINING_LINES = 40
 SYMBOLS = "#*$%&|<>"
@@ -130,24 +133,17 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TR
     labelled document every line counts as content."""
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select("quality", F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
-        .collect()
-    )
-    texts = [(quality, [line for line in lines if line.split()]) for quality, lines in rows]
-    texts = sorted((quality, lines) for quality, lines in texts if lines)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = chosen.select("quality", _line_table(F.col("text")).alias("lines")).select("quality", "lines.*").collect()
+    width = len(line_features("", False))
+    texts = sorted((quality, hashes, features) for quality, hashes, features in rows if hashes)
     if not texts:
-        return LineModel(np.zeros((len(line_features("", False)), 2)), np.zeros((2, 2)))
-    shared: dict[str, int] = {}
-    for quality, lines in texts:
-        for line in set(lines) if quality else ():
-            shared[line] = shared.get(line, 0) + 1
+        return LineModel(np.zeros((width, 2)), np.zeros((2, 2)))
+    shared = Counter(line for quality, hashes, _ in texts if quality for line in set(hashes))
     pieces = []
-    for quality, lines in texts:
-        own, target = _features(lines), [int(not quality or shared[line] > 2) for line in lines]
-        pieces += [(own[i : i + TRAINING_LINES], target[i : i + TRAINING_LINES]) for i in range(0, len(lines), TRAINING_LINES)]
+    for quality, hashes, features in texts:
+        own, target = np.array(features).reshape(-1, width), [int(not quality or shared[line] > 2) for line in hashes]
+        pieces += [(own[i : i + TRAINING_LINES], target[i : i + TRAINING_LINES]) for i in range(0, len(hashes), TRAINING_LINES)]
     sizes = np.array([len(target) for _, target in pieces])
     features = np.zeros((len(pieces), sizes.max(), len(line_features("", False))))
     targets = np.zeros((len(pieces), sizes.max()), int)
@@ -157,6 +153,21 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TR
     return fit_line_model(features, targets, sizes)
 
 
+def _line_table(text: Column) -> Column:
+    """A struct for each text: a hash of every line with words, and all their
+    features in a row."""
+
+    @arrow_udf("struct<hashes:array<long>,features:array<double>>")
+    def compute(texts: pa.Array) -> pa.Array:
+        lines = [[line for line in (text.as_py() or "").split("\n") if line.split()] for text in texts]
+        hashes = [[xxhash.xxh64_intdigest(line, 0) - (1 << 63) for line in own] for own in lines]
+        features = [_features(own).ravel() if own else [] for own in lines]
+        columns = [pa.array(hashes, pa.list_(pa.int64())), pa.array(features, pa.list_(pa.float64()))]
+        return pa.StructArray.from_arrays(columns, ["hashes", "features"])
+
+    return compute(text)
+
+
 def _features(lines: list[str]) -> np.ndarray:
     seen: set[str] = set()
     return np.array([line_features(line, line in seen or seen.add(line) is not None) for line in lines])

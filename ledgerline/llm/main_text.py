@@ -9,7 +9,9 @@ content or an article. The second pass gives every
 undecided block, mostly short ones, the label of the nearest decided blocks,
 content where they disagree at equal distance. Inside an article or main element
 the element itself vouches for its text: only blocks decided there count as
-neighbours, and without any the text is content.
+neighbours, and without any the text is content. A block of links there, such as a
+linked title, is undecided too, and names that have other meanings, like ``side``,
+raise no suspicion unless they say nothing else.
 
 Character references are decoded, white space inside a block becomes one space,
 and kept blocks are joined by a line feed in page order. Null or empty html, and
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -54,16 +57,18 @@ _BOX_NAME = re.compile(
     re.X | re.I,
 )
 _LETTER = re.compile(r"[^\W\d_]")
+#: Names of clutter that an article's own parts may bear in another sense.
+_AMBIGUOUS = re.compile(r"side|related|social|alert|notice|shar(?:e|ing)|menu|banner|modal|widget|recommended|replies", re.I)
 #: Tags whose id names the topic of a part of an article, and ids that don't.
 _TOPIC_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 _READERS_PART = re.compile(r"comments?|replies|disqus", re.I)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|xmp)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)(?:>|\Z)",  # only a quote after = opens a value
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_NAMES = re.compile(r"(?<![\w:.-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)", re.I)
 MOSTLY_LINKS = 0.5
 LONG_BLOCK = 70
 FUNCTION_WORD_SHARE = 0.15
@@ -104,10 +109,10 @@ def _looks_like_clutter(tag: str, attributes: str, in_article: bool) -> tuple[bo
         if in_article and tag in _TOPIC_TAGS and attribute.lower() == "id" and not _READERS_PART.fullmatch(value):
             continue
         for name in value.split() if attribute.lower() == "class" else [value]:
-            others, found = _CLUTTER_NAME.subn("", name)
-            if found and not _LETTER.search(_BOX_NAME.sub("", others)):
+            found = _CLUTTER_NAME.findall(name)
+            if found and not _LETTER.search(_BOX_NAME.sub("", _CLUTTER_NAME.sub("", name))):
                 return True, False
-            maybe = maybe or found > 0
+            maybe = maybe or any(not (in_article and _AMBIGUOUS.fullmatch(word)) for word in found)
     return False, maybe
 
 
@@ -115,6 +120,7 @@ def _blocks(page: str) -> list[_Block]:
     """The page's runs of text between block-level tags."""
     blocks = [_Block(False, None, 0)]
     stack: list[tuple[str, bool, _Suspect | None, int]] = []
+    opened: Counter[str] = Counter()
     clutter, suspect, article, articles, links, at = False, None, 0, 0, 0, 0
 
     def add(text: str) -> None:
@@ -136,16 +142,17 @@ def _blocks(page: str) -> list[_Block]:
             continue
         container = tag in BLOCK_TAGS or tag in CLUTTER_TAGS
         if container and not closing and stack and stack[-1][0] in ("p", "li") and (tag == stack[-1][0] or stack[-1][0] == "p"):
-            _, clutter, suspect, article = stack.pop()  # a new block ends an open paragraph
+            name, clutter, suspect, article = stack.pop()  # a new block ends an open paragraph
+            opened[name] -= 1
         if closing:
-            if any(name == tag for name, *_ in stack):
-                while True:
-                    name, clutter, suspect, article = stack.pop()
-                    if name == tag:
-                        break
+            name = None
+            while opened[tag] and name != tag:
+                name, clutter, suspect, article = stack.pop()
+                opened[name] -= 1
         elif tag not in ("p", "li", "hr", "option") or _NAMES.search(mark[4]):
             if not mark[4].rstrip().endswith("/"):
                 stack.append((tag, clutter, suspect, article))
+                opened[tag] += 1
                 certain, maybe = _looks_like_clutter(tag, mark[4], article > 0)
                 clutter = clutter or certain
                 suspect = _Suspect(suspect) if maybe else suspect
@@ -162,8 +169,10 @@ def _blocks(page: str) -> list[_Block]:
 
 def _decide(block: _Block, text: str) -> bool | None:
     """First pass: content, clutter or undecided."""
-    if block.clutter or block.linked > MOSTLY_LINKS * sum(map(len, block.text)):
+    if block.clutter:
         return False
+    if block.linked > MOSTLY_LINKS * sum(map(len, block.text)):
+        return None if block.article else False
     if len(text) >= LONG_BLOCK:
         words = text.lower().split()
         if sum(word.strip(".,;:!?") in FUNCTION_WORDS for word in words) >= FUNCTION_WORD_SHARE * len(words):

@@ -4,7 +4,9 @@ A text is summed up in a few shares (letters, digits, marks, repeated words and
 lines, lengths). Random Fourier features turn a Gaussian kernel over them into
 a linear model, whose normal equations are summed inside each partition and then
 across partitions, so all labelled rows count however many there are. Isotonic
-regression over binned scores turns the ridge output into a probability.
+regression over binned scores turns the ridge output into a probability. Each text
+is read once: its statistics are written down, and both fitting and scoring use
+those, so that no text is joined or shuffled.
 
 Texts are read whole; null and empty texts have their own fixed statistics and
 are scored like any other. Without labelled rows every text scores one half.
@@ -110,12 +112,16 @@ def _statistics(text: Column) -> Column:
     return compute(text)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learns from all ``docs`` (doc_id, text) with a ``quality`` of 0 or 1 in
-    ``labels`` (doc_id, quality)."""
+def summed_up(docs: DataFrame) -> DataFrame:
+    """(doc_id, statistics) of each row of ``docs`` (doc_id, text), written once."""
+    return written(docs.select("doc_id", _statistics(F.col("text")).alias("statistics")), "document-statistics")
+
+
+def train_quality(summaries: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learns from all ``summaries`` (doc_id, statistics) with a ``quality`` of 0
+    or 1 in ``labels`` (doc_id, quality)."""
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double"))
-    rows = docs.select("doc_id", "text").join(known, "doc_id")
-    rows = written(rows.select(_statistics(F.col("text")).alias("statistics"), "quality"), "document-statistics")
+    rows = written(summaries.join(known, "doc_id").select("statistics", "quality"), "labelled-statistics")
     size = FEATURES + 1
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +154,11 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel(weights, (middle + 0.5) / BINS, isotonic(share, count))
 
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """The probability that each text is good."""
+def quality_score(statistics: Column, model: QualityModel) -> Column:
+    """The probability that a text with these statistics is good."""
 
     @arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        statistics = np.array([document_statistics(text.as_py()) for text in texts])
-        return pa.array(model.calibrated(model.raw(statistics)) if len(texts) else [], pa.float64())
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(model.calibrated(model.raw(np.array(rows.to_pylist()))) if len(rows) else [], pa.float64())
 
-    return score(text)
+    return score(statistics)

@@ -163,10 +163,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a third of the labels is unseen."""
-    docs = read_table(spark, tables_dir, "documents")
+    summaries = quality_kernel.summed_up(read_table(spark, tables_dir, "documents"))
     known = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
-    model = quality_kernel.train_quality(docs, known)
-    return _predicted(docs, quality_kernel.quality_score(F.col("text"), model), GOOD_FROM)
+    model = quality_kernel.train_quality(summaries, known)
+    return _predicted(summaries, quality_kernel.quality_score(F.col("statistics"), model), GOOD_FROM)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

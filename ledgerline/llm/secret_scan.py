@@ -5,15 +5,17 @@ Other long tokens are scored by two first-order Markov models over characters,
 one of random strings and one of ordinary identifiers, trained from labelled
 samples; a token whose log-likelihood ratio is high enough is a secret too.
 
-Everything is Spark SQL: a text is split at a pattern's matches, and the lengths
-of what lies between give each match's place in code points. Texts of any length
-are scanned whole. Null and empty texts, and texts without secrets, have no
-spans.
+Everything is Spark SQL. No secret crosses a line's end, so each line is scanned on
+its own: it is split at a pattern's matches, and the lengths of what lies between
+give each match's place in code points. Time grows with a text's lines, and texts of
+any length are scanned whole. Null and empty texts, and texts without secrets, have
+no spans.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEXADECIMAL = r"[0-9a-f]{16,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+#: Whatever may hold a span: a long run of a value's characters, or of fewer after a keyword.
+_ANY = rf"{ASSIGNED}|[A-Za-z0-9+/_=-]{{16}}"
 TOKEN_CHARACTERS = 67
 MIN_ASSIGNED = 12
 KINDS = ("assign", "access", "hex", "random")
@@ -61,14 +65,24 @@ def transition_log_odds(samples: DataFrame) -> list[float]:
     return [log_p(True, a, b) - log_p(False, a, b) for a in range(_CODES) for b in range(_CODES)]
 
 
-def _matches(text: Column, pattern: str, rank: int, keep: Column | None = None) -> Column:
+def _no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _matches(text: Column, pattern: str, rank: int) -> Column:
     """Spans of the pattern's matches, left to right without overlap."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    steps = F.arrays_zip(
-        F.transform(between, lambda x: F.length(x)).alias("gap"), F.transform(found, lambda x: F.length(x)).alias("size")
+    steps = F.zip_with(
+        F.split(text, pattern, -1),
+        found,
+        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), _no_spans().alias("spans"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
@@ -76,46 +90,82 @@ def _matches(text: Column, pattern: str, rank: int, keep: Column | None = None)
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(F.slice(steps, F.lit(1), F.size(found)), start, step, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    spans = F.aggregate(F.filter(steps, lambda x: x["size"].isNotNull()), start, step, lambda state: state["spans"])
+    return F.when(text.rlike(pattern), spans).otherwise(_no_spans())
 
 
 def _log_odds(token: Column, table: Column) -> Column:
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(token) - 1),
-        F.lit(0.0),
-        lambda total, i: total
-        + F.element_at(
-            table, F.ascii(F.substring(token, i, F.lit(1))) * _CODES + F.ascii(F.substring(token, i + 1, F.lit(1))) + 1
-        ),
+    """The sum over the token's pairs of characters, in one pass."""
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+
+    def step(state: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        more = F.coalesce(F.element_at(table, state["last"] * _CODES + code + 1), F.lit(0.0))
+        return F.struct(code.alias("last"), (state["total"] + more).alias("total"))
+
+    return F.aggregate(F.split(token, ""), start, step, lambda state: state["total"])
+
+
+def _line_spans(line: Column, table: Column, min_log_odds: float) -> Column:
+    """The spans of one line, in order."""
+    values = F.regexp_extract_all(line, F.lit(ASSIGNED), F.lit(2))
+    long_values = F.filter(
+        F.zip_with(_matches(line, ASSIGNED, 0), values, lambda span, value: F.when(F.length(value) >= MIN_ASSIGNED, span)),
+        lambda span: span.isNotNull(),
+    )
+    assigned = F.when(line.rlike(ASSIGNED), long_values).otherwise(_no_spans())
+    fixed = F.concat(_matches(line, ACCESS_KEY, 1), _matches(line, HEXADECIMAL, 2))
+    tokens = F.zip_with(
+        _matches(line, TOKEN, 3),
+        F.regexp_extract_all(line, F.lit(TOKEN), F.lit(0)),
+        lambda span, token: F.struct(span.alias("span"), token.alias("token")),
     )
 
+    def random(own: Column) -> Column:
+        """Tokens that hold no key or hexadecimal string, touch no assigned
+        value and look random."""
+        alone = lambda x: ~x["token"].rlike(f"{ACCESS_KEY}|{HEXADECIMAL}") & ~F.exists(
+            own, lambda b: (b["start"] < x["span"]["stop"]) & (x["span"]["start"] < b["stop"])
+        )
+        chosen = F.filter(tokens, lambda x: alone(x) & (_log_odds(x["token"], table) >= min_log_odds))
+        return F.array_sort(F.concat(own, fixed, F.transform(chosen, lambda x: x["span"])))
+
+    return F.when(line.rlike(_ANY), _let(assigned, random)).otherwise(_no_spans())
+
+
+def _table(log_odds: list[float]) -> Column:
+    return F.split(F.lit(",".join(f"{x:.4f}" for x in log_odds)), ",").cast("array<double>")
+
 
 def secret_spans(text: Column, log_odds: list[float], min_log_odds: float = MIN_LOG_ODDS) -> Column:
     """An array of (start, rank, stop) in order: code points, end exclusive;
     rank is the position of the span's kind in ``KINDS``. Random tokens that
     overlap a pattern's span are left out."""
-    text = F.coalesce(text, F.lit(""))
-    values = F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(2))
-    assigned = F.when(
-        text.rlike(ASSIGNED),
-        F.filter(
-            F.zip_with(
-                _matches(text, ASSIGNED, 0),
-                values,
-                lambda span, value: F.when(F.length(value) >= MIN_ASSIGNED, span),
+    start = F.struct(
+        F.lit(0).alias("at"), F.array().cast(f"array<struct<at:int,spans:array<{SPAN}>>>").alias("lines")
+    )
+
+    def step(state: Column, line: Column) -> Column:
+        own = F.struct(state["at"].alias("at"), line["spans"].alias("spans"))
+        lines = F.when(F.size(line["spans"]) > 0, F.concat(state["lines"], F.array(own))).otherwise(state["lines"])
+        return F.struct((state["at"] + line["size"]).alias("at"), lines.alias("lines"))
+
+    def placed(line: Column) -> Column:
+        return F.transform(
+            line["spans"],
+            lambda s: F.struct(
+                (s["start"] + line["at"]).alias("start"), s["rank"].alias("rank"), (s["stop"] + line["at"]).alias("stop")
             ),
-            lambda span: span.isNotNull(),
+        )
+
+    lines = F.transform(
+        F.split(F.coalesce(text, F.lit("")), "\n", -1),
+        lambda line: F.struct(
+            (F.length(line) + 1).alias("size"), _line_spans(line, _table(log_odds), min_log_odds).alias("spans")
         ),
-    ).otherwise(F.array().cast(f"array<{SPAN}>"))
-    base = F.concat(assigned, _matches(text, ACCESS_KEY, 1), _matches(text, HEXADECIMAL, 2))
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in log_odds)), ",").cast("array<double>")
-    random = F.filter(
-        _matches(text, TOKEN, 3),
-        lambda token: ~F.exists(base, lambda b: (b["start"] < token["stop"]) & (token["start"] < b["stop"]))
-        & (_log_odds(F.substring(text, token["start"] + 1, token["stop"] - token["start"]), table) >= min_log_odds),
     )
-    return F.array_sort(F.concat(base, random))
+    spans = F.flatten(F.transform(F.aggregate(lines, start, step, lambda state: state["lines"]), placed))
+    return F.when(text.rlike(_ANY), spans).otherwise(_no_spans())
 
 
 def describe_spans(spans: Column) -> Column:
@@ -142,8 +192,9 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def mask_secrets(text: Column, log_odds: list[float], mark: str = "[secret]") -> Column:
     """The text with its secrets replaced by ``mark``; null stays null."""
-    held = F.array(F.struct(text.alias("text"), secret_spans(text, log_odds).alias("spans")))
-    masked = F.transform(
-        held, lambda x: F.when(F.size(x["spans"]) > 0, redact(x["text"], x["spans"], mark)).otherwise(x["text"])
-    )
-    return F.element_at(masked, 1)
+
+    def masked(line: Column) -> Column:
+        spans = _line_spans(line, _table(log_odds), MIN_LOG_ODDS)
+        return _let(spans, lambda own: F.when(F.size(own) > 0, redact(line, own, mark)).otherwise(line))
+
+    return F.when(text.rlike(_ANY), F.array_join(F.transform(F.split(text, "\n", -1), masked), "\n")).otherwise(text)

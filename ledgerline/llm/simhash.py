@@ -105,11 +105,9 @@ def near_fingerprints(distinct: DataFrame, distance: int = DISTANCE, segments: i
     return pairs.select("a", "b").union(through.select("a", "b")).distinct()
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE, segments: int = SEGMENTS
-) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of each row of ``docs`` (doc_id,
-    text): 16 hexadecimal digits, and the smallest id of its group."""
+def _grouped(docs: DataFrame, shingle_words: int, distance: int, segments: int) -> DataFrame:
+    """(doc_id, fingerprint, component, component_id) of each row: a group's
+    smallest fingerprint tells it from others, its smallest id names it."""
     columns = F.col("doc_id").cast("long"), fingerprints(F.col("text"), shingle_words).alias("fingerprint")
     marked = written(docs.select(*columns), "fingerprints")
     distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -118,24 +116,38 @@ def near_duplicates(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     names = group.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = group.join(names, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    named = group.join(names, "component").select("fingerprint", "component", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+
+
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE, segments: int = SEGMENTS
+) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of each row of ``docs`` (doc_id,
+    text): 16 hexadecimal digits, and the smallest id of its group."""
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return _grouped(docs, shingle_words, distance, segments).select("doc_id", digits, "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE, segments: int = SEGMENTS
 ) -> DataFrame:
-    """``docs`` with one row of each group, the one with the smallest id. Rows
-    without an id stay."""
-    groups = near_duplicates(docs, shingle_words, distance, segments)
+    """``docs`` with one row of each group, one with the smallest id. Rows
+    without an id stay. Rows that share an id are told apart by fingerprint."""
+    groups = written(_grouped(docs, shingle_words, distance, segments), "near-duplicate-groups")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicate-ids")
     if others.count() <= BROADCAST_IDS:  # spares the texts a shuffle
         others = F.broadcast(others)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti")
+    repeated = written(repeated, "repeated-ids")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    once = docs.join(repeated, "doc_id", "left_anti").join(others, "doc_id", "left_anti")
+    key = "own_key"
+    while key in docs.columns:
+        key += "_"
+    first = groups.where("doc_id = component_id").join(repeated, "doc_id", "left_semi")
+    first = first.groupBy("component").agg(F.min(F.struct("doc_id", "fingerprint")).alias(key)).select(key)
+    same = F.struct(F.col("doc_id").cast("long").alias("doc_id"), fingerprints(F.col("text"), shingle_words).alias("fingerprint"))
+    chosen = docs.join(repeated, "doc_id", "left_semi").withColumn(key, same).join(first, key, "left_semi").dropDuplicates([key])
+    return once.select(docs.columns).unionByName(chosen.select(docs.columns))

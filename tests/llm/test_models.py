@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.backoff_scores import BACKOFF, backoff_scores
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.quality_kernel import isotonic, quality_score, train_quality
+from ledgerline.llm.quality_kernel import (
+    FEATURES,
+    RIDGE,
+    document_statistics,
+    fourier_features,
+    isotonic,
+    quality_score,
+    summed_up,
+    train_quality,
+)
 from ledgerline.llm.simhash import DENSE, drop_near_duplicates, fingerprint, near_duplicates, near_fingerprints
 from ledgerline.llm.toxicity import toxicity_score, train_toxicity
 from ledgerline.llm.word_hash import SEGMENT, word_hashes
@@ -87,10 +96,16 @@ def test_quality_on_held_out_texts(spark):
     good, poor = _texts(300, 6), [t.upper().replace(" ", "!! ") for t in _texts(300, 7)]
     docs = spark.createDataFrame(list(enumerate(good + poor)) + [(1000, None)], "doc_id long, text string")
     labels = docs.where("doc_id % 2 = 0 and doc_id < 600").select("doc_id", (F.col("doc_id") < 300).cast("int").alias("quality"))
-    scores = dict(docs.select("doc_id", quality_score(F.col("text"), train_quality(docs, labels))).collect())
+    summaries = summed_up(docs)
+    model = train_quality(summaries, labels)
+    scores = dict(summaries.select("doc_id", quality_score(F.col("statistics"), model)).collect())
     assert np.mean([(scores[i] >= 0.5) == (i < 300) for i in range(1, 600, 2)]) > 0.95
     assert 0 <= scores[1000] <= 1
-    assert train_quality(docs, labels.limit(0)).calibrated(np.zeros(1))[0] == 0.5
+    x = fourier_features(np.array([document_statistics(text) for text in (good + poor)[::2]]))
+    y = np.repeat([1.0, 0.0], 150)
+    direct = np.linalg.solve(x.T @ x + RIDGE * len(y) * np.eye(FEATURES + 1), x.T @ y)
+    assert np.allclose(x @ model.weights, x @ direct, atol=1e-6)
+    assert train_quality(summaries, labels.limit(0)).calibrated(np.zeros(1))[0] == 0.5
     assert isotonic(np.array([1.0, 0, 2, 1]), np.array([1.0, 1, 1, 3])).tolist() == [0.5, 0.5, 1.25, 1.25]
 
 
@@ -146,3 +161,11 @@ def test_near_duplicate_documents(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["1", "4", "5", "None"]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_every_group_stays_at_repeated_ids(spark):
+    """Two texts that share an id, each also under another one."""
+    x, y = (" ".join(f"{name}{i}" for i in range(200)) for name in "xy")
+    rows = [(3, x), (5, y), (5, x), (9, y), (7, x + " end"), (7, "alone"), (7, "alone")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(3, x), (5, y), (7, "alone")]
