@@ -7,12 +7,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import round_cents
+from ledgerline.session import staged
 
 REFUND_STATUSES = ["refunded", "chargeback"]
 
@@ -62,56 +63,59 @@ def _label_text(c: str):
     return F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), F.lit("(none)")).otherwise(F.col(c))
 
 
-def refund_risk_model(enriched: DataFrame, seed: int = 11) -> DataFrame:
-    """Fit a logistic model of refund or chargeback from category, country,
-    payment method, amounts and the customer's record, on a deterministic 80%
-    split by transaction id, and report held-out metrics.
+def _with_history(rows: DataFrame, history: DataFrame, total: int) -> DataFrame:
+    """``rows`` with their customer's record. Customers with more than a
+    thousandth of all sales, of whom there are fewer than a thousand, are joined
+    by broadcast, so that no task gathers a shared account's sales."""
+    busy = F.broadcast(history.where(F.col("sales") * 1000 > total))
+    others = rows.join(busy.select("customer_id"), "customer_id", "left_anti").join(history, "customer_id", "left")
+    return rows.join(busy, "customer_id").unionByName(others)
 
-    A customer's record is the smoothed refund share of their other training
-    sales; held-out sales add nothing to it. Totals are summed before the join,
-    whose sales side adaptive execution can split at busy customers."""
-    label = F.coalesce(F.lower("status").isin(REFUND_STATUSES), F.lit(False)).cast("double")
-    rows = enriched.where(~F.isnan("net_amount")).select(
+
+def refund_risk_model(enriched: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """(record_id, risk): the probability that a sale ends refunded or as a
+    chargeback, for all sales of the last ``horizon_days``. A logistic model learns
+    it from the earlier ones: category, country, payment method, amounts and the
+    customer's record, the smoothed refund share of their earlier sales. A sale that
+    is learned from doesn't count in its own record; sales without a status teach
+    nothing."""
+    last = enriched.agg(F.max("event_date")).scalar()
+    finite = F.when(F.isnan("gross_amount"), F.lit(0.0)).otherwise(F.col("gross_amount"))
+    sales_rows = enriched.select(
+        "record_id",
         "customer_id",
-        _label_text("product_category").alias("category"),
-        _label_text("country").alias("country"),
-        _label_text("payment_method").alias("payment_method"),
-        F.log1p(F.greatest("gross_amount", F.lit(0.0))).alias("log_gross"),
+        *(F.lower(F.trim(_label_text(c))).alias(c) for c in ("product_category", "country", "payment_method")),
+        F.log1p(finite).alias("log_gross"),
         F.col("quantity").cast("double").alias("units"),
-        F.col("discount_pct"),
-        label.alias("label"),
-        (F.pmod(F.xxhash64("transaction_id", F.lit(seed)), F.lit(10)) < 8).alias("_train"),
+        "discount_pct",
+        F.lower("status").isin(REFUND_STATUSES).cast("double").alias("label"),
+        (F.col("event_date") <= F.date_sub(last, horizon_days)).alias("known"),
     )
-    history = rows.where("_train").groupBy("customer_id").agg(F.count("*").alias("_sales"), F.sum("label").alias("_refunds"))
-    average = rows.where("_train").agg(F.avg("label")).scalar()
-    own = F.col("_train").cast("double")  # a training sale is not its own history
-    sales, refunds = F.coalesce("_sales", F.lit(0)) - own, F.coalesce("_refunds", F.lit(0.0)) - own * F.col("label")
-    rows = rows.join(history, "customer_id", "left").withColumns(
-        {"refund_share": (refunds + 5 * average) / (sales + 5), "log_history": F.log1p(sales)}
+    rows = staged(sales_rows, "refund-rows")
+    learned = rows.where("known and label is not null")
+    history = learned.groupBy("customer_id").agg(F.count("*").alias("sales"), F.sum("label").alias("refunds"))
+    total, average = learned.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    if average in (0.0, 1.0):  # nothing to tell apart
+        return rows.where("not known").select("record_id", F.lit(average).alias("risk"))
+    own = (F.col("known") & F.col("label").isNotNull()).cast("double")
+    sales = F.coalesce("sales", F.lit(0)) - own
+    refunds = F.coalesce("refunds", F.lit(0.0)) - own * F.coalesce("label", F.lit(0.0))
+    share = (refunds + 4 * average) / (sales + 4)
+    rows = _with_history(rows, history, total).withColumns(
+        {"refund_share": share, "refund_odds": F.log(share / (1 - share)), "log_history": F.log1p(sales)}
     )
-    cats = ["category", "country", "payment_method"]
-    pipe = Pipeline(
+    labels = ["product_category", "country", "payment_method"]
+    numbers = ["log_gross", "units", "discount_pct", "refund_share", "refund_odds", "log_history"]
+    model = Pipeline(
         stages=[
-            StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
-            OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats]),
-            VectorAssembler(
-                inputCols=[f"{c}_v" for c in cats] + ["log_gross", "units", "discount_pct", "refund_share", "log_history"], outputCol="features"
-            ),
-            LogisticRegression(maxIter=30, regParam=0.01),
+            StringIndexer(inputCols=labels, outputCols=[f"{c}_i" for c in labels], handleInvalid="keep"),
+            OneHotEncoder(inputCols=[f"{c}_i" for c in labels], outputCols=[f"{c}_v" for c in labels]),
+            VectorAssembler(inputCols=[f"{c}_v" for c in labels] + numbers, outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.001),
         ]
-    )
-    train, test = rows.where("_train"), rows.where("NOT _train")
-    model = pipe.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg("label").alias("positive_rate"),
-    )
-    return stats.select(
-        F.lit(float(auc)).alias("test_auc"), "accuracy", "positive_rate", F.col("test_rows").cast("long")
-    )
+    ).fit(rows.where("known and label is not null"))
+    scored = model.transform(rows.where("not known"))
+    return scored.select("record_id", vector_to_array("probability")[1].alias("risk"))
 
 
 def daily_revenue_forecast(enriched: DataFrame, horizon_days: int = 28, half_life_weeks: float = 8.0) -> DataFrame:

@@ -45,6 +45,16 @@ def valid_transactions(raw: DataFrame) -> DataFrame:
     return enrich(validate(raw)).select(*ENRICHED_COLUMNS, *extra)
 
 
+def marked_transactions(raw: DataFrame) -> DataFrame:
+    """All rows with ``valid``. Valid ones are enriched; of the others only a
+    placeholder id is left, so that they can be counted together."""
+    rows = enrich(raw.withColumn("valid", F.coalesce(is_valid(), F.lit(False))))
+    empty = {"transaction_id": F.lit("")}
+    return rows.select(
+        "valid", *(F.when(F.col("valid"), F.col(c)).otherwise(empty.get(c, F.lit(None))).alias(c) for c in ENRICHED_COLUMNS)
+    )
+
+
 def with_reject_reason(raw: DataFrame) -> DataFrame:
     """Rejected rows with ``reason``: the first rule each one breaks."""
     return rejected(raw).withColumn("reason", first_broken_rule())

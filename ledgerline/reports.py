@@ -20,13 +20,17 @@ from ledgerline.operators import (
     double_charges,
     landing_audit,
     modeling,
+    profile,
     quality,
+    recommendations,
     summary,
     trends,
     validate,
 )
+from ledgerline.functions.columns import round_cents
 from ledgerline.functions.rules import is_valid
-from ledgerline.plans import incremental, report_job, sinks
+from ledgerline.plans import exports, incremental, report_job, retention, sinks
+from ledgerline.plans.folders import data_files, path_exists
 from ledgerline.schema import CORRUPT_COLUMN, REPORT_KEYS, SUMMARY_COLUMNS
 from ledgerline.session import work_dir
 from ledgerline.sources import generator
@@ -263,13 +267,17 @@ def late_restated_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transactions_upsert_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing records merged year by year into a written table keyed by
     transaction id, later arrivals winning."""
-    lines = landing_lines(spark, tables_dir)
-    landed = F.year("landed_at")
-    years = [row[0] for row in lines.select(landed.alias("year")).distinct().orderBy("year").collect()]
-    batches = [validate.valid_transactions(landing_records(lines.where(landed == year))) for year in years]
-    if not batches:
-        batches = [validate.valid_transactions(landing_records(lines))]
-    return incremental.merge_batches(batches, work_dir(spark, "transactions-by-id")).select(*landing_audit.UPSERT_COLUMNS)
+    table = work_dir(spark, "transactions-by-id")
+    for lines in landing_batches(landing_lines(spark, tables_dir), "year"):
+        incremental.merge_batch(validate.valid_transactions(landing_records(lines)), table)
+    return incremental.read_merged(spark, table).select(*landing_audit.UPSERT_COLUMNS)
+
+
+def landing_batches(lines: DataFrame, unit: str) -> list[DataFrame]:
+    """The landing files of each calendar ``unit``, in order."""
+    landed = F.date_trunc(unit, "landed_at")
+    starts = [row[0] for row in lines.select(landed.alias("start")).distinct().orderBy("start").collect()]
+    return [lines.where(landed == F.lit(start)) for start in starts]
 
 
 def enriched_transactions_write(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,6 +288,55 @@ def enriched_transactions_write(spark: SparkSession, tables_dir: str) -> DataFra
     return sinks.read_enriched(spark, out)
 
 
+def inactive_customer_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned landing records as a date-partitioned table, erase
+    customers without a sale in its last year, and read it back."""
+    root = work_dir(spark, "retained")
+    sinks.write_enriched_records(landing_records(landing_lines(spark, tables_dir), keep=[]), f"{root}/table")
+    retention.erase_inactive_customers(spark, f"{root}/table", f"{root}/work")
+    return sinks.read_enriched(spark, f"{root}/table")
+
+
+def clean_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the cleaned landing records batch by batch to a date-partitioned
+    table, merge its small files, and report each date's content and files."""
+    root = work_dir(spark, "compacted")
+    for lines in landing_batches(landing_lines(spark, tables_dir), "quarter"):
+        sinks.write_enriched(validate.valid_transactions(landing_records(lines, keep=[])), f"{root}/table", "append")
+    if not path_exists(spark, f"{root}/table"):
+        sinks.write_enriched_records(landing_records(landing_lines(spark, tables_dir), keep=[]), f"{root}/table")
+
+    def counted(name: str) -> DataFrame:
+        files = data_files(spark, f"{root}/table", "event_date").groupBy("event_date").agg(F.count("*").alias(name))
+        files.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    before = counted("files_before")
+    retention.compact_table(spark, f"{root}/table", f"{root}/work")
+    content = sinks.read_enriched(spark, f"{root}/table").groupBy("event_date").agg(
+        F.count("*").alias("records"), round_cents(F.sum("net_amount")).alias("net_revenue")
+    )
+    return content.join(before, "event_date").join(counted("files_after"), "event_date")
+
+
+def rejected_records_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair rejected landing records whose fault has one clear reading, and
+    return those that are valid now."""
+    root = work_dir(spark, "repairs")
+    exports.write_repairs(landing_lines(spark, tables_dir), root)
+    return exports.read_repaired(spark, root)
+
+
+def monthly_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every record column per landing month."""
+    return profile.monthly_column_profile(landing_lines(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer, on the last date and four weeks before."""
+    return recommendations.product_recommendations(settled_transactions(spark, tables_dir))
+
+
 def quarantined_rejects_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejected landing records with their first broken rule to a
     quarantine folder (the valid summary is written beside it) and read the
@@ -362,8 +419,8 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refund_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out quality of a refund and chargeback risk model, learned from a
-    year of sales whose final status is known."""
+    """The risk that each sale of the last four weeks is refunded or charged
+    back, learned from earlier sales whose final status is known."""
     return modeling.refund_risk_model(settled_transactions(spark, tables_dir))
 
 

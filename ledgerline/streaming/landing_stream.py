@@ -24,6 +24,7 @@ from ledgerline.functions.columns import hour_start, round_cents, utc_date
 from ledgerline.operators.landing_audit import ARRIVAL_ORDER
 from ledgerline.operators.summary import report_metrics
 from ledgerline.operators.validate import valid_transactions, with_reject_reason
+from ledgerline.plans.folders import finish_replacement, folder_sizes, path_exists, replace_folders
 from ledgerline.plans.report_job import read_summary, write_partitioned_summary
 from ledgerline.plans.sinks import QUARANTINE_COLUMNS, read_enriched, read_quarantine
 from ledgerline.schema import ENRICHED_COLUMNS, RECORD_COLUMNS, REPORT_KEYS, SUMMARY_COLUMNS
@@ -59,11 +60,8 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _overwrite_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{root}/batch={batch_id}")
+def _overwrite_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
 # ---------------------------------------------------------------- clean records
@@ -203,9 +201,10 @@ def daily_summary_sink(spark, source_dir, output_dir, state_dir, checkpoint, fil
     """Keep the partitioned daily report current as files arrive.
 
     A streaming aggregate keeps per (report group, customer) the running
-    count and sums; each batch writes the groups it changed, then recomputes
-    the report for the event dates those groups touch and replaces only those
-    date folders. Records are never dropped for lateness."""
+    count and sums; each batch brings the groups it changed into the totals kept
+    at ``state_dir``, whose date folders it replaces, so that their files don't
+    grow in number with the batches. Then it recomputes the report for those
+    dates only. Records are never dropped for lateness."""
     records = landing_records(landing_stream(spark, source_dir, files_per_batch), keep=[])
     enriched = valid_transactions(records)
     partials = enriched.groupBy(*REPORT_KEYS, "customer_id").agg(
@@ -216,23 +215,37 @@ def daily_summary_sink(spark, source_dir, output_dir, state_dir, checkpoint, fil
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _overwrite_batch(batch, state_dir, batch_id, partition_by=["event_date"])
-        written = spark.read.schema(_PARTIAL_SCHEMA).parquet(f"{state_dir}/batch={batch_id}")
+        updates = f"{state_dir}-updates"
+        columns = partial_totals(spark, state_dir).columns
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).select(columns).write.mode("overwrite").parquet(updates)
+        written = spark.read.schema(_PARTIAL_SCHEMA).parquet(updates)
+        finish_replacement(spark, state_dir, f"{state_dir}-work", written.schema, "event_date")
         touched = [row[0] for row in written.select("event_date").distinct().collect()]  # calendar days
-        current = latest_partials(spark, state_dir).where(F.col("event_date").isin(touched))
-        write_partitioned_summary(summary_from_partials(current), output_dir, dynamic=True)
+        if touched:
+            both = partial_totals(spark, state_dir).where(F.col("event_date").isin(touched)).unionByName(written)
+            sizes = folder_sizes(spark, state_dir, "event_date") if path_exists(spark, state_dir) else {}
+            latest = latest_partials(both).select(columns)
+            replace_folders(state_dir, f"{state_dir}-work", latest, "event_date", {day: sizes.get(day, 0) for day in touched})
+            current = partial_totals(spark, state_dir).where(F.col("event_date").isin(touched))
+            write_partitioned_summary(summary_from_partials(current), output_dir, dynamic=True)
 
     writer = partials.writeStream.outputMode("update").foreachBatch(write_batch)
     return _run(writer, checkpoint, available_now)
 
 
-def latest_partials(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Latest running totals per (report group, customer)."""
-    updates = spark.read.schema(_PARTIAL_SCHEMA).parquet(state_dir)
+def partial_totals(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The kept running totals per (report group, customer)."""
+    empty = spark.createDataFrame([], _PARTIAL_SCHEMA)
+    if not path_exists(spark, state_dir):
+        return empty
+    return spark.read.schema(_PARTIAL_SCHEMA).parquet(state_dir).select(empty.columns)
+
+
+def latest_partials(totals: DataFrame) -> DataFrame:
+    """The running totals of the latest batch per (report group, customer)."""
     keys = REPORT_KEYS + ["customer_id"]
-    vals = F.struct("transaction_count", "units_sold", "gross_revenue", "net_revenue")
-    latest = updates.groupBy(*keys).agg(F.max_by(vals, "batch_id").alias("_v"))
+    values = F.struct(*(c for c in totals.columns if c not in keys))
+    latest = totals.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
