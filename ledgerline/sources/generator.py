@@ -55,6 +55,12 @@ def _pick(items: list, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in items]), (index + 1).cast("int"))
 
 
+def _zero_padded(number: Column, width: int) -> Column:
+    """The number's digits, with leading zeros up to ``width``."""
+    digits = number.cast("string")
+    return F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
+
+
 def sample_row_columns(n: Column, step_minutes: int = SAMPLE_STEP_MINUTES) -> list[Column]:
     """The twelve text fields of sample row ``n`` (a long column)."""
     loc = F.element_at(
@@ -64,7 +70,7 @@ def sample_row_columns(n: Column, step_minutes: int = SAMPLE_STEP_MINUTES) -> li
     prod = F.element_at(
         F.array(
             *[
-                F.struct(F.lit(i).alias("i"), F.lit(c).alias("c"), F.lit(p).alias("p"))
+                F.struct(F.lit(i).alias("i"), F.lit(c).alias("c"), F.lit(p).cast("decimal(9,2)").alias("p"))
                 for i, c, p in SAMPLE_PRODUCTS
             ]
         ),
@@ -76,18 +82,18 @@ def sample_row_columns(n: Column, step_minutes: int = SAMPLE_STEP_MINUTES) -> li
     event = start + F.make_dt_interval(
         (minutes / 1440).cast("long").cast("int"), F.lit(0), (minutes % 1440).cast("int")
     )
-    price = prod["p"] + (n % 19).cast("double") - F.lit(9.0)
+    price = prod["p"] + (n % 19 - 9).cast("decimal(2,0)")
     return [
-        F.format_string("tx-%06d", n).alias("transaction_id"),
-        F.format_string("cust-%05d", n % SAMPLE_CUSTOMERS + 1).alias("customer_id"),
-        F.date_format(event, "yyyy-MM-dd'T'HH:mm:ss").alias("event_ts"),
+        F.concat(F.lit("tx-"), _zero_padded(n, 6)).alias("transaction_id"),
+        F.concat(F.lit("cust-"), _zero_padded(n % SAMPLE_CUSTOMERS + 1, 5)).alias("customer_id"),
+        F.translate(event.cast("string"), " ", "T").alias("event_ts"),
         loc["r"].alias("region"),
         loc["c"].alias("country"),
         prod["i"].alias("product_id"),
         prod["c"].alias("product_category"),
         (n % 5 + 1).cast("string").alias("quantity"),
-        F.format_string("%.2f", price).alias("unit_price"),
-        F.format_string("%.2f", (n % 6).cast("double") / F.lit(100.0)).alias("discount_pct"),
+        price.cast("string").alias("unit_price"),
+        F.concat(F.lit("0.0"), n % 6).alias("discount_pct"),
         _pick(SAMPLE_PAYMENT_METHODS, n % 4).alias("payment_method"),
         F.when(n % 4 == 3, F.lit("refunded")).otherwise(F.lit("completed")).alias("status"),
     ]

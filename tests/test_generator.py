@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.summary import summarize_transactions
 from ledgerline.operators.validate import valid_transactions
-from ledgerline.sources.generator import generate_transactions, sample_path, write_samples
+from ledgerline.sources.generator import generate_transactions, sample_path, sample_row_columns, write_samples
 from ledgerline.sources.landing import read_transactions
 
 SHA_100K = "f831115f5621e7e58176a209441393baca94411bcc11746dca6d7fbb67b77fbc"
@@ -28,6 +28,14 @@ def test_first_rows(spark):
     assert ",".join(rows[2][2:]) == "tx-000003,cust-00004,2026-05-01T00:22:00,EMEA,DE,sku-2002,software,4,393.00,0.03,wallet,refunded"
 
 
+def test_ids_grow_beyond_their_padding(spark):
+    numbers = spark.range(999_999, 1_000_001).select(*sample_row_columns(F.col("id")))
+    assert [tuple(row)[:3] for row in numbers.orderBy("id").collect()] == [
+        ("tx-999999", "cust-05000", "2047-03-30T20:58:00"),
+        ("tx-1000000", "cust-00001", "2047-03-30T21:09:00"),
+    ]
+
+
 def test_same_rows_whatever_the_parallelism(spark):
     req = _requests(spark, [12, 5001])
     a = generate_transactions(req, rows_per_task=7).orderBy("request_id", "n").collect()
