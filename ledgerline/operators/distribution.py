@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import month_start
@@ -20,37 +20,46 @@ PERCENTILES = {"p50_net": 50, "p90_net": 90, "p99_net": 99}
 
 
 def exact_lower_percentiles(
-    df: DataFrame, keys: list[str], value: str, percents: dict[str, int], count_name: str, accuracy: int = 10000
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    percents: dict[str, int],
+    count_name: str,
+    accuracy: int = 10000,
+    others: dict[str, Column] | None = None,
 ) -> DataFrame:
     """For each group and percent p, the least ``value`` v with at least p% of
-    the group's rows <= v; ``count_name`` holds the rows counted.
+    the group's rows <= v; ``count_name`` holds the rows counted. ``others``
+    names more aggregates of each group, taken in the same pass.
 
     A fixed-size quantile summary, off by at most 1/``accuracy`` of a group's
     rows, brackets each answer. Values below the bracket are only counted;
     those inside it, a few in ten thousand rows and their ties, are counted one
     by one and ranked. Integer arithmetic keeps the rank test exact."""
     around = [min(1.0, max(0.0, p / 100 + side * 2 / accuracy)) for p in percents.values() for side in (-1, 1)]
+    figures = {count_name: F.count("*")} | (others or {})
     brackets = df.groupBy(*keys).agg(
-        F.count("*").alias(count_name), F.percentile_approx(value, around, accuracy).alias("_around")
+        *(figure.alias(name) for name, figure in figures.items()),
+        F.percentile_approx(value, around, accuracy).alias("_around"),
     )
     named = [
         F.struct(F.lit(name).alias("name"), F.lit(p).alias("p"), F.col("_around")[2 * i].alias("low"), F.col("_around")[2 * i + 1].alias("high"))
         for i, (name, p) in enumerate(percents.items())
     ]
     own = {k: f"_group_{k}" for k in keys}
-    brackets = brackets.select(*(F.col(k).alias(own[k]) for k in keys), count_name, F.array(*named).alias("_brackets"))
+    brackets = brackets.select(*(F.col(k).alias(own[k]) for k in keys), *figures, F.array(*named).alias("_brackets"))
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(own[k])) for k in keys))
     v, low, high = F.col("v"), F.col("b.low"), F.col("b.high")
     counted = (
         df.join(brackets, same)
-        .select(*keys, count_name, F.col(value).alias("v"), F.explode("_brackets").alias("b"))
+        .select(*keys, *figures, F.col(value).alias("v"), F.explode("_brackets").alias("b"))
         .where(v <= high)
-        .groupBy(*keys, count_name, "b.name", "b.p", F.when(v >= low, v).alias("v"))
+        .groupBy(*keys, *figures, "b.name", "b.p", F.when(v >= low, v).alias("v"))
         .agg(F.count("*").alias("n"))
     )
     rank = Window.partitionBy(*keys, "name").orderBy(F.col("v").asc_nulls_first())
     reached = counted.withColumn("running", F.sum("n").over(rank)).where(F.col("running") * 100 >= F.col(count_name) * F.col("p"))
-    return reached.groupBy(*keys, count_name).agg(
+    return reached.groupBy(*keys, *figures).agg(
         *(F.min(F.when(F.col("name") == name, F.col("v"))).alias(name) for name in percents)
     )
 

@@ -21,6 +21,9 @@ CASES = [
     ("unparsed_timestamps", quality.UNPARSED_TIMESTAMPS_SQL),
 ]
 
+#: Reports that sum nothing, so that their doubles are the same to the last digit.
+EXACT = {"valid_transactions", "rejected_transactions"}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_dir):
@@ -31,7 +34,8 @@ def tables(request, data_dir):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_expected_sql(spark, tables, name, sql):
     d, con = tables
-    n = assert_matches_sql(getattr(reports, name)(spark, d), con, sql)
+    tolerance = {"tol": 0.0} if name in EXACT else {}
+    n = assert_matches_sql(getattr(reports, name)(spark, d), con, sql, **tolerance)
     assert n > 0
 
 
