@@ -116,3 +116,12 @@ def test_merging_batches_by_id(spark, tmp_path):
         assert incremental.merge_batch(again, table, buckets=16) == 0 and _files(table) == before
     merged = {row.transaction_id: row.customer_id for row in incremental.read_merged(spark, table).collect()}
     assert merged == {"t1": "c9", "t2": "c2", "t3": "c3", "t4": "c3", "t5": "c4", "t6": "c3"}
+
+
+def test_first_batch_is_spread_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RECORD_BYTES", folders.FILE_BYTES)
+    table = str(tmp_path / "by-id")
+    records = _records(spark, SALES, "f1", "2026-06-01 00:00:00")
+    assert incremental.merge_batch(records, table, buckets=1) == 1
+    assert len(_files(table)) > 1
+    assert incremental.read_merged(spark, table).count() == records.select("transaction_id").distinct().count()
