@@ -1,11 +1,12 @@
 """Scoring documents with a stupid-backoff n-gram model of the corpus itself.
 
-The corpus is dealt into chunks of documents. Each chunk sends its distinct
-n-grams with their counts, as arrays, to the count table, which is partitioned by
-n-gram hash; there the counts of all chunks are joined to the chunks' n-grams
-and sent back, and each chunk sums the scores of its documents. However often an
-n-gram occurs, a chunk sends it once, so frequent ones weigh no more than rare
-ones. Hashes travel in order, as compressed gaps. Nothing is pruned.
+The corpus is dealt into chunks of documents, and each chunk's distinct n-grams
+become rows with their counts. Those rows are partitioned by n-gram hash, summed
+to count tables and joined back to them; each chunk then sums the scores of its
+documents. An n-gram has one row a chunk however often it occurs, so frequent
+ones weigh no more than rare ones, and the work grows with the corpus alone.
+Only n-grams of several chunks travel back: a chunk knows its own counts.
+Nothing is pruned.
 
 A document never vouches for itself: its own counts are taken off before it is
 scored. A word's score is the relative frequency of the longest n-gram ending in
@@ -30,7 +31,7 @@ ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 16 << 20
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, log_score double"
-_PACKET = "chunk long, bucket long, grams binary, counts binary"
+ARROW_ROWS = 1 << 16
 
 
 def _chunk_grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
@@ -42,23 +43,6 @@ def _chunk_grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray],
     return words, distinct, counts
 
 
-def _squeeze(values: np.ndarray) -> bytes:
-    """64-bit numbers, compressed with equal places of all of them together,
-    as their upper bytes are mostly alike."""
-    planes = np.ascontiguousarray(values).view("u1").reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _expand(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), "u1")
-    return np.ascontiguousarray(planes.reshape(8, size).T).view("<i8").ravel()
-
-
-def _bucket_edges(buckets: int) -> np.ndarray:
-    return np.array([(i << 64) // buckets for i in range(1, buckets)], "u8")
-
-
 def _score(words: np.ndarray, order: int, distinct: np.ndarray, totals: np.ndarray, corpus_words: int) -> tuple[int, float]:
     """Words scored without their full context, and the sum of log scores."""
     others = []  # for each order, how often other documents hold the n-gram
@@ -85,43 +69,29 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
         F.coalesce(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), F.lit(0)),
     ).first()
     chunks = size // chunk_bytes + 1
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), F.col("doc_id").cast("long"), "text"
-    ).repartition("chunk")
-    edges = _bucket_edges(chunks)
-
-    def send(table: pa.Table) -> pa.Table:
-        chunk = table["chunk"][0].as_py()
-        words, distinct, counts = _chunk_grams(table["text"], order)
-        cuts = [0, *np.searchsorted(distinct, edges).tolist(), len(distinct)]
-        rows = [
-            (chunk, bucket, _squeeze(np.diff(distinct[a:b], prepend=np.uint64(0))), _squeeze(counts[a:b].astype("<i8")))
-            for bucket, (a, b) in enumerate(zip(cuts, cuts[1:]))
-            if b > a
-        ]
-        return _packets(rows)
-
-    def total(table: pa.Table) -> pa.Table:
-        grams = [np.cumsum(_expand(x.as_py()).view("<u8")) for x in table["grams"]]
-        counts = np.concatenate([_expand(x.as_py()) for x in table["counts"]])
-        _, place = np.unique(np.concatenate(grams), return_inverse=True)
-        sums = np.bincount(place, counts).astype("<i8")[place]
-        ends = np.cumsum([len(x) for x in grams])
-        rows = [
-            (chunk, bucket, b"", _squeeze(part))
-            for chunk, bucket, part in zip(
-                table["chunk"].to_pylist(), table["bucket"].to_pylist(), np.split(sums, ends[:-1])
-            )
-        ]
-        return _packets(rows)
-
-    requests = dealt.groupBy("chunk").applyInArrow(send, _PACKET)
-    replies = requests.groupBy("bucket").applyInArrow(total, _PACKET)
+    # the partition's number parts the copies of a repeated row
+    dealt_to = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks))
+    dealt = docs.select(dealt_to.alias("chunk"), F.col("doc_id").cast("long"), "text").repartition("chunk")
+
+    def explode(table: pa.Table) -> pa.Table:
+        _, distinct, counts = _chunk_grams(table["text"], order)
+        chunk = np.full(len(distinct), table["chunk"][0].as_py())
+        rows = pa.table({"gram": distinct.view("i8"), "chunk": chunk, "times": counts})
+        return pa.Table.from_batches(rows.to_batches(ARROW_ROWS), rows.schema)
+
+    grams = dealt.groupBy("chunk").applyInArrow(explode, "gram long, chunk long, times long").repartition("gram")
+    totals = (
+        grams.groupBy("gram")
+        .agg(F.sum("times").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+        .where("first < last")
+        .select("gram", "total")
+    )
+    shared = grams.join(totals, "gram").select("chunk", "gram", "total")
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        words, distinct, _ = _chunk_grams(texts["text"], order)
-        parts = sorted(zip(counts["bucket"].to_pylist(), counts["counts"].to_pylist()))
-        totals = np.concatenate([np.zeros(0, "i8"), *(_expand(part) for _, part in parts)])
+        words, distinct, totals = _chunk_grams(texts["text"], order)
+        places = np.searchsorted(distinct, counts["gram"].to_numpy().view("u8"))
+        totals[places] = counts["total"].to_numpy()
         rows = [(len(own), *_score(own, order, distinct, totals, corpus_words)) if len(own) else (0, 0, None) for own in words]
         n_words, backed_off, sums = zip(*rows)
         return pa.table(
@@ -133,10 +103,4 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
             }
         )
 
-    return dealt.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
-
-
-def _packets(rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows)) or [()] * 4
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["chunk", "bucket", "grams", "counts"])
+    return dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)

@@ -73,6 +73,15 @@ def test_backoff_scores_use_two_words_of_context(spark):
     assert all(abs(rows[i] - wanted) < 1e-9 for i, wanted in enumerate(_plain_scores(texts, 3)))
 
 
+def test_backoff_scores_of_repeated_rows(spark):
+    texts = _texts(20, 9) + ["stone and river and stone"] * 30
+    rows = [(i if i < 20 else None, text) for i, text in enumerate(texts)]
+    scored = backoff_scores(spark.createDataFrame(rows, "doc_id long, text string"), chunk_bytes=200).collect()
+    found = sorted((r.doc_id is None, r.doc_id or 0, round(r.log_score, 9)) for r in scored)
+    wanted = zip(rows, _plain_scores(texts, 3))
+    assert found == sorted((i is None, i or 0, round(score, 9)) for (i, _), score in wanted)
+
+
 def test_backoff_scores_of_nothing(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
