@@ -86,12 +86,13 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
         .where("first < last")
         .select("gram", "total")
     )
-    shared = grams.join(totals, "gram").select("chunk", "gram", "total")
+    elsewhere = (F.col("total") - F.col("times")).alias("elsewhere")
+    shared = grams.join(totals, "gram").select("chunk", "gram", elsewhere)
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words, distinct, totals = _chunk_grams(texts["text"], order)
         places = np.searchsorted(distinct, counts["gram"].to_numpy().view("u8"))
-        totals[places] = counts["total"].to_numpy()
+        totals[places] += counts["elsewhere"].to_numpy()
         rows = [(len(own), *_score(own, order, distinct, totals, corpus_words)) if len(own) else (0, 0, None) for own in words]
         n_words, backed_off, sums = zip(*rows)
         return pa.table(
