@@ -12,6 +12,9 @@ Words are maximal runs of Latin letters, with A-Z lowered and other letters as t
 are. Null and empty texts have none, repeated rows count every time, and other
 columns are ignored. Of equally common near words, the first in code-point order
 is a word's form.
+
+All joins are merge joins: the tables grow with the vocabulary, and a word list that
+looks small enough to broadcast has twelve signatures a word.
 """
 
 from __future__ import annotations
@@ -62,7 +65,7 @@ def near_words(words: DataFrame, parts: int = PARTS) -> DataFrame:
     a = signed.select("signature", F.col("word").alias("a"))
     b = signed.select("signature", F.col("word").alias("b"))
     near = (F.col("a") < F.col("b")) & (F.levenshtein("a", "b", 1) == 1)
-    return a.join(b, "signature").where(near).select("a", "b").distinct()
+    return a.join(b.hint("merge"), "signature").where(near).select("a", "b").distinct()
 
 
 def _last_forms(forms: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     roots = written(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = roots.join(further, "root", "left")
+        longer = roots.join(further.hint("merge"), "root", "left")
         roots = written(longer.select("word", F.coalesce("further", "root").alias("root"), "further"), "spelling-roots")
         if roots.where("further is not null").isEmpty():
             return roots.select("word", "root")
@@ -89,10 +92,10 @@ def spelling_variants(docs: DataFrame, min_ratio: int = MIN_RATIO, min_count: in
     )
     counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     best = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("word"))).alias("best")
-    nearest = both.join(counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
+    nearest = both.join(counts.hint("merge"), "near").groupBy("word").agg(F.count("*").alias("n_near"), best)
     common = -F.col("best.order") >= min_ratio * F.col("n")
     known = written(
-        words.join(nearest, "word", "left").select(
+        words.join(nearest.hint("merge"), "word", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -102,6 +105,6 @@ def spelling_variants(docs: DataFrame, min_ratio: int = MIN_RATIO, min_count: in
         "word-forms",
     )
     roots = _last_forms(known.where("form is not null").select("word", "form"))
-    return known.join(roots, "word", "left").select(
+    return known.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )

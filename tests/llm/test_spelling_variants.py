@@ -44,3 +44,12 @@ def test_forms_counts_and_roots(spark):
 
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_no_word_list_is_broadcast(spark, capsys):
+    """A broadcast gathers all of a table in the driver, however small it looks."""
+    words = spark.createDataFrame([("banana",), ("bananas",)], "word string").coalesce(1)
+    spelling.near_words(words).explain()
+    spelling.spelling_variants(spark.createDataFrame([("banana bananas " * 5,)], "text string")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
