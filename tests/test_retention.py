@@ -7,6 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.landing_audit import last_record_per_id
 from ledgerline.operators.validate import valid_transactions
 from ledgerline.plans import folders, incremental, retention, sinks
 from ledgerline.schema import CSV_HEADER
@@ -125,3 +126,22 @@ def test_first_batch_is_spread_over_files(spark, tmp_path, monkeypatch):
     assert incremental.merge_batch(records, table, buckets=1) == 1
     assert len(_files(table)) > 1
     assert incremental.read_merged(spark, table).count() == records.select("transaction_id").distinct().count()
+
+
+def test_placed_records_are_merged_without_another_shuffle(spark):
+    records = _records(spark, SALES).withColumn("bucket", F.lit(1))
+    placed = folders.placed(records, "bucket", {1: 3 * folders.FILE_BYTES}, ["transaction_id"])
+    merged = last_record_per_id(placed, within=["bucket", folders.PLACE])
+    assert merged._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+    assert _ids(merged) == ["t1", "t2", "t3", "t4", "t5", "t6"]
+
+
+def test_merging_into_buckets_of_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "RECORD_BYTES", folders.FILE_BYTES)
+    table = str(tmp_path / "by-id")
+    incremental.merge_batch(_records(spark, SALES[:4], "f1", "2026-06-01 00:00:00"), table, buckets=2)
+    later = [(name, "c9", date) for name, _, date in SALES]
+    assert incremental.merge_batch(_records(spark, later, "f2", "2026-06-02 00:00:00"), table, buckets=2) == 2
+    merged = incremental.read_merged(spark, table)
+    assert _ids(merged) == ["t1", "t2", "t3", "t4", "t5", "t6"] and len(_files(table)) > 2
+    assert merged.where("customer_id <> 'c9'").isEmpty()
