@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 from ledgerline import reports
+from ledgerline.operators import profile
 from ledgerline.operators.profile import monthly_column_profile
 from ledgerline.operators.validate import valid_transactions
 from ledgerline.plans import exports, report_job, sinks
@@ -95,3 +96,16 @@ def test_pseudonyms(spark, tmp_path):
     assert len({row.customer_ref for row in exported[0]}) == 3
     assert not {x for pair in references[0] for x in pair} & {"t1", "t2", "t3", "c1", "C1"}
     assert "made-up key" not in rows.select(exports.pseudonym(rows["customer_id"], "c", b"made-up key"))._jdf.queryExecution().toString()
+
+
+def test_profile_has_tasks_by_the_size_of_its_input(spark, data_dir, monkeypatch):
+    adaptive = "spark.sql.adaptive"
+    monkeypatch.setitem(profile.SMALL_TASKS, f"{adaptive}.advisoryPartitionSizeInBytes", "1k")
+    monkeypatch.setitem(profile.SMALL_TASKS, f"{adaptive}.coalescePartitions.minPartitionSize", "1k")
+    context = spark.sparkContext
+    context.setJobGroup("profile", "column profile")
+    monthly_column_profile(spark.read.parquet(f"{data_dir}/sf0.001/txn_lines.parquet")).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("profile"))
+    stages = [context.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) > int(spark.conf.get("spark.sql.shuffle.partitions"))
