@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgerline import reports
 from ledgerline.operators import profile
 from ledgerline.operators.profile import monthly_column_profile
@@ -98,13 +100,17 @@ def test_pseudonyms(spark, tmp_path):
     assert "made-up key" not in rows.select(exports.pseudonym(rows["customer_id"], "c", b"made-up key"))._jdf.queryExecution().toString()
 
 
-def test_profile_has_tasks_by_the_size_of_its_input(spark, data_dir, monkeypatch):
+def test_profile_has_tasks_by_the_size_of_its_input(spark, monkeypatch):
+    # made-up records, whose ids all differ
+    line = F.concat(F.lit("t"), "id", F.lit(",c1,2026-01-01T10:00:00,NA,US,p,x,1,2.50,0.10,card,completed"))
+    landed = F.lit("2026-01-02").cast("timestamp")
+    lines = spark.range(2, 5000).select(F.lit("f").alias("file_name"), F.col("id").alias("line_no"), line.alias("line"), landed.alias("landed_at"))
     adaptive = "spark.sql.adaptive"
     monkeypatch.setitem(profile.SMALL_TASKS, f"{adaptive}.advisoryPartitionSizeInBytes", "1k")
     monkeypatch.setitem(profile.SMALL_TASKS, f"{adaptive}.coalescePartitions.minPartitionSize", "1k")
     context = spark.sparkContext
     context.setJobGroup("profile", "column profile")
-    monthly_column_profile(spark.read.parquet(f"{data_dir}/sf0.001/txn_lines.parquet")).collect()
+    monthly_column_profile(lines).collect()
     context.setLocalProperty("spark.jobGroup.id", None)
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup("profile"))
     stages = [context.statusTracker().getStageInfo(stage) for job in jobs for stage in job.stageIds]
