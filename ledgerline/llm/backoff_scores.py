@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.word_hash import gram_hashes, word_hashes
+from ledgerline.llm.word_hash import gram_hashes, words_of_texts
 
 ORDER = 3
 BACKOFF = 0.4
@@ -34,31 +34,65 @@ SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, log_score double"
 ARROW_ROWS = 1 << 16
 
 
-def _chunk_grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each document's word hashes; the chunk's distinct n-grams of all
-    orders in ascending order, and their counts."""
-    words = [word_hashes(text.as_py()) for text in texts]
-    grams = [gram_hashes(own, n) for own in words for n in range(1, order + 1)]
-    distinct, counts = np.unique(np.concatenate(grams), return_counts=True)
-    return words, distinct, counts
-
-
-def _score(words: np.ndarray, order: int, distinct: np.ndarray, totals: np.ndarray, corpus_words: int) -> tuple[int, float]:
-    """Words scored without their full context, and the sum of log scores."""
-    others = []  # for each order, how often other documents hold the n-gram
-    for n in range(1, order + 1):
-        own, place, times = np.unique(gram_hashes(words, n), return_inverse=True, return_counts=True)
-        others.append((totals[np.searchsorted(distinct, own)] - times)[place])
-    size = len(words)
-    score = np.log(np.maximum(others[0], 0.5) / max(1, corpus_words - size))
-    used = np.ones(size, int)
+def _chunk_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of a chunk; for each word, its document's place in
+    the chunk and how many words that document has from there on."""
+    words, sizes = words_of_texts(text.as_py() for text in texts.cast(pa.binary()))
+    return words, np.repeat(np.arange(len(sizes)), sizes), np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+
+
+def _grams(words: np.ndarray, left: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the n-grams that lie within one document start, and their hashes."""
+    starts = np.flatnonzero(left >= n)
+    return starts, gram_hashes(words, n)[starts]
+
+
+def _in_order(grams: np.ndarray) -> np.ndarray:
+    """``np.argsort(grams, kind="stable")``, several times faster for hashes: one
+    sort of their leading bits with the place in the rest leaves little to do."""
+    bits = np.uint64(len(grams).bit_length())
+    keys = np.sort(grams >> bits << bits | np.arange(len(grams), dtype="u8"))
+    places = (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(int)
+    return places[np.argsort(grams[places], kind="stable")]
+
+
+def _in_other_documents(grams: np.ndarray, docs: np.ndarray, shared: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """How often documents other than its own hold each n-gram of a chunk.
+    ``shared`` are n-grams, ascending, that other chunks hold ``elsewhere`` times."""
+    order = _in_order(grams)  # each n-gram's documents stay in order
+    grams, docs = grams[order], docs[order]
+    new = np.diff(grams, prepend=~grams[:1]) != 0
+    first = np.flatnonzero(new)
+    first_in_doc = np.flatnonzero(new | (np.diff(docs, prepend=-1) != 0))
+    totals, distinct = np.diff(first, append=len(grams)), grams[first]
+    places = np.searchsorted(distinct, shared)
+    found = np.flatnonzero(distinct[np.minimum(places, len(distinct) - 1)] == shared) if len(distinct) else places[:0]
+    totals[places[found]] += elsewhere[found]
+    own = np.diff(first_in_doc, append=len(grams))
+    others = np.empty(len(grams), int)
+    others[order] = np.repeat(totals, np.diff(first, append=len(grams))) - np.repeat(own, own)
+    return others
+
+
+def _chunk_scores(texts: pa.ChunkedArray, order: int, shared: np.ndarray, elsewhere: np.ndarray, corpus_words: int) -> tuple[np.ndarray, ...]:
+    """Each document's number of words, of words scored without their full
+    context, and the sum of its log scores."""
+    words, docs, left = _chunk_words(texts)
+    sizes = np.bincount(docs, minlength=len(texts))
+    context = _in_other_documents(_grams(words, left, 1)[1], docs, shared, elsewhere)
+    score = np.log(np.maximum(context, 0.5) / np.maximum(1, corpus_words - sizes)[docs])
+    used = np.ones(len(words), int)
     for n in range(2, order + 1):
-        whole, context = others[n - 1], others[n - 2][: size - n + 1]
-        seen = whole > 0
-        ratio = np.log(np.where(seen, whole, 1) / np.maximum(context, 1))
-        score[n - 1 :] = np.where(seen, ratio, score[n - 1 :] + np.log(BACKOFF))
-        used[n - 1 :][seen] = n
-    return int((used < np.minimum(np.arange(size) + 1, order)).sum()), float(score.sum())
+        starts, grams = _grams(words, left, n)
+        whole = _in_other_documents(grams, docs[starts], shared, elsewhere)
+        seen, last = whole > 0, starts + n - 1
+        ratio = np.log(np.where(seen, whole, 1) / np.maximum(context[starts], 1))
+        score[last] = np.where(seen, ratio, score[last] + np.log(BACKOFF))
+        used[last[seen]] = n
+        context = np.zeros(len(words), int)
+        context[starts] = whole
+    backed_off = used < np.minimum(sizes[docs] - left + 1, order)
+    return sizes, np.bincount(docs[backed_off], minlength=len(texts)), np.bincount(docs, score, len(texts))
 
 
 def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -74,12 +108,16 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
     dealt = docs.select(dealt_to.alias("chunk"), F.col("doc_id").cast("long"), "text").repartition("chunk")
 
     def explode(table: pa.Table) -> pa.Table:
-        _, distinct, counts = _chunk_grams(table["text"], order)
+        words, _, left = _chunk_words(table["text"])
+        grams = np.concatenate([_grams(words, left, n)[1] for n in range(1, order + 1)])
+        distinct, counts = np.unique(grams, return_counts=True)
         chunk = np.full(len(distinct), table["chunk"][0].as_py())
         rows = pa.table({"gram": distinct.view("i8"), "chunk": chunk, "times": counts})
         return pa.Table.from_batches(rows.to_batches(ARROW_ROWS), rows.schema)
 
-    grams = dealt.groupBy("chunk").applyInArrow(explode, "gram long, chunk long, times long").repartition("gram")
+    grams = dealt.groupBy("chunk").applyInArrow(explode, "gram long, chunk long, times long")
+    # parts that grow in number, not in size, so that the hash tables of each fit in memory
+    grams = grams.repartition(2 * chunks, "gram")
     totals = (
         grams.groupBy("gram")
         .agg(F.sum("times").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
@@ -87,20 +125,19 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
         .select("gram", "total")
     )
     elsewhere = (F.col("total") - F.col("times")).alias("elsewhere")
-    shared = grams.join(totals, "gram").select("chunk", "gram", elsewhere)
+    shared = grams.join(totals.hint("shuffle_hash"), "gram").select("chunk", "gram", elsewhere)
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        words, distinct, totals = _chunk_grams(texts["text"], order)
-        places = np.searchsorted(distinct, counts["gram"].to_numpy().view("u8"))
-        totals[places] += counts["elsewhere"].to_numpy()
-        rows = [(len(own), *_score(own, order, distinct, totals, corpus_words)) if len(own) else (0, 0, None) for own in words]
-        n_words, backed_off, sums = zip(*rows)
+        grams = counts["gram"].to_numpy().view("u8")
+        ascending = np.argsort(grams)
+        shared, elsewhere = grams[ascending], counts["elsewhere"].to_numpy()[ascending]
+        n_words, backed_off, sums = _chunk_scores(texts["text"], order, shared, elsewhere, corpus_words)
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
-                "n_words": pa.array(n_words, pa.int64()),
-                "n_backed_off": pa.array(backed_off, pa.int64()),
-                "log_score": pa.array([s if s is None else s / n for s, n in zip(sums, n_words)], pa.float64()),
+                "n_words": n_words,
+                "n_backed_off": backed_off,
+                "log_score": pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0),
             }
         )
 

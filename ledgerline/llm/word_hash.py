@@ -7,11 +7,13 @@ ASCII white space, A-Z lowered.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 
 SEGMENT = 1 << 20
+BATCH = 1 << 16
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
@@ -47,6 +49,34 @@ def word_hashes(text: str | None) -> np.ndarray:
     return _hashes((text or "").encode("utf-8", "surrogatepass").lower())
 
 
+def words_of_texts(texts: Iterable[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of UTF-8 texts in one array, text after text, and
+    each text's number of words. Short texts are hashed together."""
+    hashes, numbers, batch, size = [np.empty(0, "u8")], [np.empty(0, int)], [], 0
+
+    def hash_batch() -> None:
+        codes = np.frombuffer(b" ".join(batch).lower(), "u1")
+        edges = np.flatnonzero(np.diff(_SPACE[codes], prepend=True, append=True))
+        stops = np.cumsum([len(text) + 1 for text in batch])
+        hashes.append(span_hashes(codes, edges[::2], edges[1::2]))
+        numbers.append(np.diff(np.searchsorted(edges[::2], stops), prepend=0))
+
+    for text in texts:
+        text = text or b""
+        if batch and size + len(text) >= BATCH:
+            hash_batch()
+            batch, size = [], 0
+        if len(text) >= BATCH:
+            hashes.append(_hashes(text.lower()))
+            numbers.append(np.array([len(hashes[-1])]))
+        else:
+            batch.append(text)
+            size += len(text) + 1
+    if batch:
+        hash_batch()
+    return np.concatenate(hashes), np.concatenate(numbers)
+
+
 def _hashes(data: bytes) -> np.ndarray:
     if len(data) >= SEGMENT:  # cut between words; a word that long is cut itself
         cut = data.rfind(b" ", 1, SEGMENT - 1)

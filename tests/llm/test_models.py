@@ -2,13 +2,15 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerline.llm.backoff_scores import BACKOFF, backoff_scores
+from ledgerline.llm.backoff_scores import BACKOFF, _chunk_scores, backoff_scores
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.quality_kernel import (
     FEATURES,
@@ -22,7 +24,7 @@ from ledgerline.llm.quality_kernel import (
 )
 from ledgerline.llm.simhash import DENSE, drop_near_duplicates, fingerprint, near_duplicates, near_fingerprints
 from ledgerline.llm.toxicity import toxicity_score, train_toxicity
-from ledgerline.llm.word_hash import SEGMENT, word_hashes
+from ledgerline.llm.word_hash import BATCH, SEGMENT, word_hashes, words_of_texts
 
 
 def _texts(n, seed, words="alpha beta gamma delta of the a to in and river stone".split(), most=40):
@@ -39,6 +41,15 @@ def test_word_hashes_follow_words():
     assert len(word_hashes(None)) == 0
 
 
+def test_words_of_texts_follow_single_texts():
+    texts = [None, "", *_texts(3000, 10), " \n", "É é\tA a ", "word another " * (BATCH // 8), "x" * BATCH, "last"]
+    hashes, numbers = words_of_texts(t if t is None else t.encode() for t in texts)
+    single = [word_hashes(t) for t in texts]
+    assert numbers.tolist() == [len(own) for own in single]
+    assert (hashes == np.concatenate(single)).all()
+    assert [len(part) for part in words_of_texts([])] == [0, 0]
+
+
 def _plain_scores(texts, order):
     words = [(t or "").lower().split() for t in texts]
     grams = [Counter(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for w in words]
@@ -82,6 +93,20 @@ def test_backoff_scores_of_repeated_rows(spark):
     assert found == sorted((i is None, i or 0, round(score, 9)) for (i, _), score in wanted)
 
 
+def test_scoring_short_texts_takes_little_longer_than_one_long_text():
+    texts, none = _texts(20_000, 11, most=12), np.empty(0, "u8")
+
+    def seconds(texts):
+        column, times = pa.chunked_array([pa.array(texts)]), []
+        for _ in range(3):
+            began = time.process_time()
+            _chunk_scores(column, 3, none, none.astype(int), 10**6)
+            times.append(time.process_time() - began)
+        return min(times)
+
+    assert seconds(texts) < 10 * seconds([" ".join(texts)])
+
+
 def test_backoff_scores_of_nothing(spark):
     assert backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
