@@ -1,13 +1,16 @@
 """Scoring documents with a stupid-backoff n-gram model of the corpus itself.
 
-The corpus is dealt into chunks of documents, and each chunk's distinct n-grams
-become rows with their counts. Those rows are partitioned by n-gram hash, summed
-to count tables and joined back to them; each chunk then sums the scores of its
-documents. An n-gram has one row a chunk however often it occurs, so frequent
+The corpus is dealt into chunks of documents. Each chunk's distinct n-grams and
+their counts are grouped by n-gram hash into the parts of the count tables, which
+are summed and joined back to the chunks; each chunk then sums the scores of its
+documents. An n-gram is sent once a chunk however often it occurs, so frequent
 ones weigh no more than rare ones, and the work grows with the corpus alone.
-Only n-grams of several chunks travel back: a chunk knows its own counts.
 Nothing is pruned.
 
+Most n-grams are rare, so what they take on disk matters more than the texts. A
+chunk's n-grams of one part travel in one row, as the gaps between their ascending
+hashes: five bytes and a half each, where a row each takes eleven.
+
 A document never vouches for itself: its own counts are taken off before it is
 scored. A word's score is the relative frequency of the longest n-gram ending in
 it that other documents hold, times ``BACKOFF`` for each word of context given
@@ -20,18 +23,24 @@ null ids stay, and copies vouch for each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerline.llm.word_hash import gram_hashes, words_of_texts
 
 ORDER = 3
 BACKOFF = 0.4
 CHUNK_BYTES = 16 << 20
+SLICE_BYTES = 2 << 20
 SCORE_SCHEMA = "doc_id long, n_words long, n_backed_off long, log_score double"
-ARROW_ROWS = 1 << 16
+MOST_PARTS = 1 << 16
+RANDOM_BYTES = 5  # of the gap between two of a chunk's n-gram hashes
 
 
 def _chunk_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +104,76 @@ def _chunk_scores(texts: pa.ChunkedArray, order: int, shared: np.ndarray, elsewh
     return sizes, np.bincount(docs[backed_off], minlength=len(texts)), np.bincount(docs, score, len(texts))
 
 
+@F.arrow_udf(BinaryType())
+def _squeezed(texts: pa.Array) -> pa.Array:
+    whole = texts.cast(pa.binary()).to_pylist()
+    return pa.array([None if text is None else pa.compress(text, "zstd", asbytes=True) for text in whole], pa.binary())
+
+
+def _texts(table: pa.Table) -> pa.ChunkedArray:
+    pairs = zip(table["text"].to_pylist(), table["size"].to_pylist())
+    texts = [None if text is None else pa.decompress(text, size, "zstd", asbytes=True) for text, size in pairs]
+    return pa.chunked_array([pa.array(texts, pa.binary())])
+
+
+def _squeeze(numbers: np.ndarray, random: int = 0) -> bytes:
+    """64-bit numbers, equal bytes of all of them together and compressed, as the
+    upper ones are mostly alike; the ``random`` lowest bytes stay as they are."""
+    planes = numbers.view("u1").reshape(-1, 8).T
+    return planes[:random].tobytes() + pa.compress(planes[random:].tobytes(), "zstd", asbytes=True)
+
+
+def _expand(data: bytes, size: int, random: int = 0) -> np.ndarray:
+    planes = data[: random * size] + pa.decompress(data[random * size :], (8 - random) * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(8, size).T).view("i8").ravel()
+
+
+def _slices(texts: pa.ChunkedArray) -> Iterator[pa.ChunkedArray]:
+    """A few of a chunk's documents at a time, so that little memory is needed."""
+    slices = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // SLICE_BYTES
+    starts = np.flatnonzero(np.diff(slices, prepend=-1))
+    for start, stop in zip(starts, np.append(starts[1:], len(texts))):
+        yield texts.slice(start, stop - start)
+
+
+def _distinct_grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all orders, ascending, and how often the texts hold each."""
+
+    def occurring(part: pa.ChunkedArray) -> list[np.ndarray]:
+        words, _, left = _chunk_words(part)
+        return [_grams(words, left, n)[1] for n in range(1, order + 1)]
+
+    grams = np.concatenate([own for part in _slices(texts) for own in occurring(part)])
+    grams.sort()
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.diff(first, append=len(grams))
+
+
+def _scores_by_slice(texts: pa.ChunkedArray, order: int, totals: np.ndarray, corpus_words: int) -> tuple[np.ndarray, ...]:
+    """What ``_chunk_scores`` returns, where ``totals`` are the corpus's counts of
+    the chunk's distinct n-grams, ascending."""
+    grams, scores = _distinct_grams(texts, order)[0], []
+    for part in _slices(texts):
+        own, times = _distinct_grams(part, order)
+        scores.append(_chunk_scores(part, order, own, totals[np.searchsorted(grams, own)] - times, corpus_words))
+    return tuple(np.concatenate(column) for column in zip(*scores))
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Sums up one part of the count tables and joins it back: for each chunk,
+    how often the corpus holds each of its n-grams, in their order."""
+    sizes = table["size"].to_pylist()
+    gaps = [_expand(data, size, RANDOM_BYTES) for data, size in zip(table["gaps"].to_pylist(), sizes)]
+    grams = np.concatenate([np.cumsum(own.view("u8")) for own in gaps])
+    times = np.concatenate([_expand(data, size) for data, size in zip(table["times"].to_pylist(), sizes)])
+    order = _in_order(grams)
+    first = np.flatnonzero(np.diff(grams[order], prepend=~grams[order[:1]]))
+    totals = np.empty(len(grams), int)
+    totals[order] = np.repeat(np.add.reduceat(times[order], first), np.diff(first, append=len(grams)))
+    counts = [_squeeze(own) for own in np.split(totals, np.cumsum(sizes)[:-1])]
+    return table.select(["chunk", "part", "size"]).append_column("counts", pa.array(counts, pa.binary()))
+
+
 def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(doc_id, n_words, n_backed_off, log_score) of each row of ``docs``
     (doc_id, text); log_score is the mean natural logarithm a word."""
@@ -105,40 +184,47 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, chunk_bytes: int = CHUNK
     chunks = size // chunk_bytes + 1
     # the partition's number parts the copies of a repeated row
     dealt_to = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(chunks))
-    dealt = docs.select(dealt_to.alias("chunk"), F.col("doc_id").cast("long"), "text").repartition("chunk")
+    dealt = docs.select(
+        dealt_to.alias("chunk"), F.col("doc_id").cast("long"), F.octet_length("text").alias("size"), _squeezed("text").alias("text")
+    ).repartition("chunk")
+    # parts that grow in number, not in size, up to a number that bounds a chunk's rows
+    parts = min(16 * chunks, MOST_PARTS)
 
     def explode(table: pa.Table) -> pa.Table:
-        words, _, left = _chunk_words(table["text"])
-        grams = np.concatenate([_grams(words, left, n)[1] for n in range(1, order + 1)])
-        distinct, counts = np.unique(grams, return_counts=True)
-        chunk = np.full(len(distinct), table["chunk"][0].as_py())
-        rows = pa.table({"gram": distinct.view("i8"), "chunk": chunk, "times": counts})
-        return pa.Table.from_batches(rows.to_batches(ARROW_ROWS), rows.schema)
-
-    grams = dealt.groupBy("chunk").applyInArrow(explode, "gram long, chunk long, times long")
-    # parts that grow in number, not in size, so that the hash tables of each fit in memory
-    grams = grams.repartition(2 * chunks, "gram")
+        grams, times = _distinct_grams(_texts(table), order)
+        part = (grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+        own = [np.split(numbers, starts[1:]) if len(starts) else [] for numbers in (grams, times)]
+        return pa.table(
+            {
+                "chunk": np.full(len(starts), table["chunk"][0].as_py()),
+                "part": part[starts].astype(int),
+                "size": np.diff(starts, append=len(grams)),
+                "gaps": pa.array([_squeeze(np.diff(x, prepend=np.uint64(0)), RANDOM_BYTES) for x in own[0]], pa.binary()),
+                "times": pa.array([_squeeze(x) for x in own[1]], pa.binary()),
+            }
+        )
+
+    grams = dealt.groupBy("chunk").applyInArrow(explode, "chunk long, part long, size long, gaps binary, times binary")
     totals = (
-        grams.groupBy("gram")
-        .agg(F.sum("times").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-        .where("first < last")
-        .select("gram", "total")
+        grams.repartition(2 * chunks, "part")
+        .groupBy("part")
+        .applyInArrow(_totals, "chunk long, part long, size long, counts binary")
     )
-    elsewhere = (F.col("total") - F.col("times")).alias("elsewhere")
-    shared = grams.join(totals.hint("shuffle_hash"), "gram").select("chunk", "gram", elsewhere)
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        grams = counts["gram"].to_numpy().view("u8")
-        ascending = np.argsort(grams)
-        shared, elsewhere = grams[ascending], counts["elsewhere"].to_numpy()[ascending]
-        n_words, backed_off, sums = _chunk_scores(texts["text"], order, shared, elsewhere, corpus_words)
+
+    def score(table: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("part")
+        parts = [_expand(data, size) for data, size in zip(counts["counts"].to_pylist(), counts["size"].to_pylist())]
+        totals = np.concatenate([np.empty(0, int), *parts])
+        del parts
+        n_words, backed_off, sums = _scores_by_slice(_texts(table), order, totals, corpus_words)
         return pa.table(
             {
-                "doc_id": texts["doc_id"],
+                "doc_id": table["doc_id"],
                 "n_words": n_words,
                 "n_backed_off": backed_off,
                 "log_score": pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0),
             }
         )
 
-    return dealt.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)
+    return dealt.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(score, SCORE_SCHEMA)

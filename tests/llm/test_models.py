@@ -4,6 +4,7 @@ import math
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,20 @@ def test_backoff_scores_of_repeated_rows(spark):
     assert found == sorted((i is None, i or 0, round(score, 9)) for (i, _), score in wanted)
 
 
+def test_backoff_scores_write_little_between_steps(spark):
+    rng = random.Random(12)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(200)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def written():
+        return {file: file.stat().st_size for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before = written()
+    assert backoff_scores(docs, chunk_bytes=1 << 20).agg(F.sum("n_words")).first()[0] == 400_000
+    assert 0 < sum(size for file, size in written().items() if file not in before) < 28 * 400_000
+
+
 def test_scoring_short_texts_takes_little_longer_than_one_long_text():
     texts, none = _texts(20_000, 11, most=12), np.empty(0, "u8")
 
